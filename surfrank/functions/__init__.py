@@ -11,7 +11,7 @@ from surfrank.functions.wikitext import (
     raw_link_targets,
     raw_title,
 )
-from surfrank.functions.javatext import java_double_text
+from surfrank.functions.javatext import java_double_text, with_java_double_text
 from surfrank.functions.ordering import utf16_key
 
 __all__ = [
@@ -22,6 +22,7 @@ __all__ = [
     "decode_entities",
     "is_blank_line",
     "java_double_text",
+    "with_java_double_text",
     "link_target_keys",
     "raw_link_targets",
     "raw_title",

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surfrank.functions import java_double_text
+from surfrank.functions import with_java_double_text
 
 
 def format_ranking_lines(ranking: DataFrame) -> DataFrame:
     """Add ``line``; a tab inside a title fails the job instead of shifting the field."""
+    texts = with_java_double_text(ranking, "rank", "_rank_text")
     line = F.when(
         F.instr(F.col("title"), "\t") > 0, F.raise_error(F.concat(F.lit("tab in title: "), F.col("title")))
-    ).otherwise(F.concat(F.col("title"), F.lit("\t"), java_double_text(F.col("rank"))))
-    return ranking.withColumn("line", line)
+    ).otherwise(F.concat(F.col("title"), F.lit("\t"), F.col("_rank_text")))
+    return texts.withColumn("line", line).drop("_rank_text")
 
 
 def write_ranking(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surfrank.functions import java_double_text
+from surfrank.functions import with_java_double_text
 
 
 def parse_state_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -44,9 +44,9 @@ def _check_state_fields(state: DataFrame) -> DataFrame:
 
 def format_state_lines(state: DataFrame) -> DataFrame:
     """Add ``line`` to rows with title, rank, links; reject tabs and pipes that would break it."""
-    checked = _check_state_fields(state)
+    checked = with_java_double_text(_check_state_fields(state), "rank", "_rank_text")
     link_text = F.array_join(F.transform(F.col("links"), lambda x: F.concat(F.lit("|"), x)), "")
-    line = F.concat(F.col("title"), F.lit("\t"), java_double_text(F.col("rank")), link_text)
+    line = F.concat(F.col("title"), F.lit("\t"), F.col("_rank_text"), link_text)
     keep = [c for c in state.columns if c not in ("title", "rank", "links")]
     return checked.where(F.col("_ok")).select(*keep, "title", "rank", "links", line.alias("line"))
 

@@ -47,17 +47,20 @@ def resume_points(snapshots: DataFrame) -> DataFrame:
 
 
 def committed_state(state_lines: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Parsed lines of every committed snapshot: run_name, snapshot, title, rank, links."""
+    """Parsed lines of every committed snapshot: run_name, snapshot, title, rank, links.
+
+    A committed snapshot holds each title once; a repeated copy of a line counts once.
+    """
     ok = manifest(snapshots).where(F.col("committed")).select("run_name", "snapshot")
     lines = state_lines.join(broadcast_if_small(ok), ["run_name", "snapshot"], "left_semi")
-    return parse_state_lines(lines)
+    return parse_state_lines(lines).dropDuplicates(["run_name", "snapshot", "title"])
 
 
 def resume_state(state_lines: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Parsed lines of each run's resume snapshot, with its step and cap."""
+    """Parsed lines of each run's resume snapshot, with its step and cap (one row per title)."""
     points = broadcast_if_small(resume_points(snapshots))
     lines = state_lines.join(points, ["run_name", "snapshot"])
-    return parse_state_lines(lines)
+    return parse_state_lines(lines).dropDuplicates(["run_name", "snapshot", "title"])
 
 
 @dataclass

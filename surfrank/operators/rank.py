@@ -30,7 +30,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from surfrank.session import Workspace, bucket_count
@@ -173,8 +173,20 @@ def iterate_ranks(
             contribs = contribs.unionByName(contributions(hot_edges, F.broadcast(hot_ranks)))
         new = step_ranks(ranks, inbound_mass(contribs), runs, dangling, active, damping).drop("inbound")
         name = f"ranks_{step:04d}"
-        ranks = ws.materialize_bucketed(new, name, ["g", "v"], nb)
-        scalars = _scalars(ranks, active, with_delta=True)
+        if len(runs) == 1:
+            # one graph: the write itself reports the step's L1 change and next dangling mass
+            obs = Observation(f"step_{ws.id}_{step}")
+            new = new.observe(
+                obs,
+                F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))), F.lit(0.0)).alias("delta"),
+                F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dmass"),
+            )
+            ranks = ws.materialize_bucketed(new, name, ["g", "v"], nb, shuffle=False)
+            metrics = obs.get
+            scalars = {k: (float(metrics["delta"]), float(metrics["dmass"])) for k in runs}
+        else:
+            ranks = ws.materialize_bucketed(new, name, ["g", "v"], nb, shuffle=False)
+            scalars = _scalars(ranks, active, with_delta=True)
         still = []
         for k in active:
             delta, next_mass = scalars.get(k, (0.0, 0.0))

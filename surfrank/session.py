@@ -67,13 +67,20 @@ class Workspace:
         df.write.mode("error").parquet(path)
         return self.spark.read.parquet(path)
 
-    def materialize_bucketed(self, df: DataFrame, name: str, keys: list[str], buckets: int) -> DataFrame:
-        """Write ``df`` hash-bucketed on ``keys`` so joins on those keys reuse the layout."""
+    def materialize_bucketed(
+        self, df: DataFrame, name: str, keys: list[str], buckets: int, shuffle: bool = True
+    ) -> DataFrame:
+        """Write ``df`` hash-bucketed on ``keys`` so joins on those keys reuse the layout.
+
+        Pass ``shuffle=False`` when ``df`` is already hash-partitioned on ``keys`` into
+        ``buckets`` partitions (for example the output of a join with a bucketed table);
+        each task then writes exactly one bucket and no exchange is added.
+        """
         table = f"surfrank_{self.id}_{name}"
         path = self._path(name)
+        laid_out = df.repartition(buckets, *keys) if shuffle else df
         (
-            df.repartition(buckets, *keys)
-            .write.mode("error")
+            laid_out.write.mode("error")
             .bucketBy(buckets, *keys)
             .option("path", path)
             .saveAsTable(table)

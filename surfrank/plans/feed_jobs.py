@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from surfrank.functions import utf16_key
 from surfrank.operators import updates as u
-from surfrank.operators.extract import extract_titles, titled_pages
+from surfrank.operators.extract import extract_titles
 from surfrank.operators.order import top_rows
-from surfrank.operators.rank import GroupRun, iterate_ranks
-from surfrank.operators.rankgraph import build_rank_graph
 from surfrank.plans.ranking_job import rank_dump
-from surfrank.session import Workspace, path_exists
+from surfrank.session import path_exists
 from surfrank.sources.tables import read_dump_lines, read_page_updates
 
 
@@ -87,20 +85,9 @@ def warm_start_rerank_after_updates(spark: SparkSession, data_dir: str) -> DataF
     New titles start at 1/V. The fixed point is the same as from uniform ranks; the start
     is closer to it, so fewer steps are needed. Returns title, rank, position, steps.
     """
-    previous = rank_dump(spark, read_dump_lines(spark, data_dir)).ranks.select(
-        "title", F.col("rank").alias("prev"))
-    ws = Workspace(spark, "warm_start")
-    graph = build_rank_graph(ws, titled_pages(_merged_dump(spark, data_dir)))
-    named = graph.start.join(graph.vertices.select("v", "title"), "v")
-    start = named.join(previous, "title", "left").select(
-        "g", "v", "out_degree", F.coalesce("prev", F.col("rank")).alias("rank"))
-    runs = {0: GroupRun(n_pages=graph.n_pages)} if graph.n_vertices else {}
-    outcome = iterate_ranks(ws, graph.edges, start, runs)
-    from surfrank.operators.order import assign_positions, rank_order
-
-    ranks = outcome.ranks.join(graph.vertices.select("v", "title"), "v").select("title", "rank")
-    ordered = assign_positions(ws, ranks, rank_order(), name="warm_order")
-    return ordered.select("title", "rank", "position", F.lit(outcome.last_step.get(0, 0)).cast("int").alias("steps"))
+    previous = rank_dump(spark, read_dump_lines(spark, data_dir)).ranks.select("title", "rank")
+    result = rank_dump(spark, _merged_dump(spark, data_dir), start_ranks=previous)
+    return result.ranking().select("title", "rank", "position", F.lit(result.steps).cast("int").alias("steps"))
 
 
 def run_feed_merge(spark: SparkSession, dump: DataFrame, feed: DataFrame, out_dir: str, overwrite: bool = False) -> None:

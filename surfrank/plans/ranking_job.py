@@ -80,19 +80,28 @@ def rank_dump(
     buckets: int | None = None,
     hot_degree: int | None = None,
     workspace: Workspace | None = None,
+    start_ranks: DataFrame | None = None,
 ) -> DumpRanking:
     """Rank every vertex of a dump (shard, byte_offset, line).
 
     N is the number of distinct titled lines; with ``one_page_per_title`` lines sharing a
     title count as one page, so N equals the vertex count and ranks sum to one.
-    Untitled lines are left out (see ``untitled_lines``).
+    Untitled lines are left out (see ``untitled_lines``). ``start_ranks`` (title, rank)
+    warm-starts the titles it holds, for example from a previous ranking of the same
+    dump; other titles start at 1/V.
     """
     ws = workspace or Workspace(spark, "rank")
     graph = build_rank_graph(ws, titled_pages(dump))
     n = graph.n_vertices if one_page_per_title else graph.n_pages
     runs = {0: GroupRun(n_pages=n, start_step=0, cap=max_iter)} if graph.n_vertices else {}
+    start = graph.start
+    if start_ranks is not None:
+        named = start.join(graph.vertices.select("v", "title"), "v")
+        prior = start_ranks.select("title", F.col("rank").alias("_prior"))
+        start = named.join(prior, "title", "left").select(
+            "g", "v", "out_degree", F.coalesce("_prior", F.col("rank")).alias("rank"))
     outcome = iterate_ranks(
-        ws, graph.edges, graph.start, runs, damping=damping, tol=tol, buckets=buckets,
+        ws, graph.edges, start, runs, damping=damping, tol=tol, buckets=buckets,
         hot_degree=hot_degree, keep_snapshots=keep_snapshots,
     )
     ranks = outcome.ranks.join(graph.vertices.select("v", "title"), "v").select("title", "v", "out_degree", "rank")

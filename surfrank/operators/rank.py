@@ -143,24 +143,27 @@ def iterate_ranks(
     if not active:
         return RankOutcome(ranks.select("g", "v", "out_degree", "rank"), trace, last_step, converged, snapshots)
 
-    n_edges = edges.agg(F.coalesce(F.sum("occ"), F.lit(0))).first()[0]
+    # one pass over the start table: per graph its edge total, largest out-degree and dangling mass
+    summary = ranks.groupBy("g").agg(
+        F.coalesce(F.sum("out_degree"), F.lit(0)).alias("e"),
+        F.coalesce(F.max("out_degree"), F.lit(0)).alias("top"),
+        F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dmass"),
+    ).collect()
+    n_edges = sum(int(r["e"]) for r in summary)
+    dangling = {k: 0.0 for k in runs}
+    dangling.update({r["g"]: float(r["dmass"]) for r in summary if r["g"] in runs})
     threshold = hot_degree if hot_degree is not None else max(HOT_DEGREE_FLOOR, n_edges // HOT_SOURCES_MAX)
-    hot_keys = ranks.where(F.col("out_degree") > threshold).select("g", F.col("v").alias("src"))
-    n_hot = hot_keys.count()
     e = edges.select("g", "src", "dst", "occ")
-    if n_hot:
-        # fewer than n_edges / threshold rows by construction, so the broadcast is bounded
+    hot_edges = None
+    if any(int(r["top"]) > threshold for r in summary):
+        # fewer than n_edges / threshold sources qualify, so this broadcast is bounded
+        hot_keys = ranks.where(F.col("out_degree") > threshold).select("g", F.col("v").alias("src"))
         hot_edges = ws.materialize(
             e.join(F.broadcast(hot_keys), ["g", "src"], "left_semi").repartition(nb, "g", "src", "dst"), "edges_hot"
         )
         e = e.join(F.broadcast(hot_keys), ["g", "src"], "left_anti")
-    else:
-        hot_edges = None
     norm_edges = ws.materialize_bucketed(e, "edges", ["g", "src"], nb)
 
-    dangling = {k: v[1] for k, v in _scalars(ranks, active, with_delta=False).items()}
-    for k in runs:
-        dangling.setdefault(k, 0.0)
     step = 0
     previous_name = "ranks_start"
     while active:

@@ -125,11 +125,14 @@ def iterate_ranks(
     buckets: int | None = None,
     hot_degree: int | None = None,
     keep_snapshots: bool = False,
+    on_step=None,
 ) -> RankOutcome:
     """Iterate every graph until its L1 change drops below ``tol`` or it reaches its cap.
 
     ``start`` holds (g, v, out_degree, rank) for every vertex; ``runs`` maps each graph to
     its page count, the step it starts after and its cap. ``tol=0`` runs exactly to the cap.
+    ``on_step(ranks, steps)`` is called after each step with the written rank table and the
+    step number each advanced graph reached, for example to save state snapshots.
     """
     spark = start.sparkSession
     nb = bucket_count(spark, buckets)
@@ -202,6 +205,8 @@ def iterate_ranks(
             converged[k] = done
             if not done and last_step[k] < runs[k].cap:
                 still.append(k)
+        if on_step is not None:
+            on_step(ranks, {k: last_step[k] for k in active})
         active = still
         if keep_snapshots:
             snapshots.append((step, ranks))

@@ -200,3 +200,17 @@ def page_adjacency_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "adjacency")
     graph = build_rank_graph(ws, titled_pages(read_dump_lines(spark, data_dir)))
     return id_adjacency(graph).join(graph.vertices.select("v", "title"), "v").select("title", "links")
+
+
+def approx_rank_random_walks(spark: SparkSession, data_dir: str, walkers: int = 16) -> DataFrame:
+    """Ranks estimated by simulating damped random-surfer walks: title, rank, visits, steps."""
+    from surfrank.operators.walks import random_walk_ranks
+
+    ws = Workspace(spark, "walks")
+    graph = build_rank_graph(ws, titled_pages(read_dump_lines(spark, data_dir)))
+    if not graph.n_vertices:
+        return spark.createDataFrame([], "title string, rank double, visits bigint, steps int")
+    ranks, steps = random_walk_ranks(ws, graph, walkers=walkers)
+    return ranks.join(graph.vertices.select("v", "title"), "v").select(
+        "title", "rank", F.col("visits").cast("bigint").alias("visits"), F.lit(steps).cast("int").alias("steps")
+    )

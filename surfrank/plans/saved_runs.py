@@ -161,3 +161,79 @@ def rank_saved_graphs_from_scratch(spark: SparkSession, data_dir: str) -> DataFr
 def _last_delta(outcome, g) -> float | None:
     deltas = [t["l1_delta"] for t in outcome.trace if t["g"] == g]
     return deltas[-1] if deltas else None
+
+
+def _own_state(spark: SparkSession, out_root: str) -> tuple[DataFrame, DataFrame] | None:
+    """State lines and manifest rows a previous resume job wrote below ``out_root``."""
+    from surfrank.session import path_exists
+
+    if not path_exists(spark, f"{out_root}/manifest"):
+        return None
+    manifest_rows = spark.read.parquet(f"{out_root}/manifest")
+    lines = spark.read.text(f"{out_root}/state").select("run_name", "snapshot", F.col("value").alias("line"))
+    return lines, manifest_rows
+
+
+def run_resume_job(spark: SparkSession, state_lines: DataFrame, snapshots: DataFrame, out_root: str) -> DataFrame:
+    """Resume stopped runs and write every new step as a committed snapshot, then each final ranking.
+
+    Writes ``out_root/state/run_name=R/snapshot=iterNN/`` (state text) and then appends the
+    snapshot's manifest row to ``out_root/manifest`` (the commit mark). Uncommitted input
+    snapshots are skipped. Running the job again after a stop reads its own committed
+    snapshots too and continues from the newest, so no committed step is repeated.
+    ``out_root/final/run_name=R/`` gets the ordered ``title TAB rank`` file of each run.
+    Returns run_name, title, rank, last_step, converged.
+    """
+    import datetime as dt
+
+    from surfrank.sources.ranking_text import write_ranking
+    from surfrank.sources.state_text import write_state
+
+    root = out_root.rstrip("/")
+    # a run's cap is a property of the run: take it from the input manifest only
+    input_caps = {r["run_name"]: int(r["cap"]) for r in manifest(snapshots).groupBy("run_name")
+                  .agg(F.max("cap").alias("cap")).collect()}
+    own = _own_state(spark, root)
+    if own is not None:
+        state_lines = state_lines.unionByName(own[0])
+        snapshots = snapshots.unionByName(own[1].select(*snapshots.columns))
+    state = resume_state(state_lines, snapshots)
+    graphs = saved_graphs(state)
+    for k, run in graphs.runs.items():
+        run.cap = input_caps.get(k, run.cap)
+    ws = Workspace(spark, "resume_job")
+    links = ws.materialize(state.select(F.col("run_name").alias("g"), F.col("title").alias("v"), "links"), "links")
+    caps = {k: r.cap for k, r in graphs.runs.items()}
+
+    def save(ranks: DataFrame, steps: dict) -> None:
+        if not steps:
+            return
+        labels = F.create_map(*[x for k, s in steps.items() for x in (F.lit(k), F.lit(f"iter{s:02d}"))])
+        rows = ranks.where(F.col("g").isin(list(steps))).join(links, ["g", "v"]).select(
+            F.col("g").alias("run_name"), F.element_at(labels, F.col("g")).alias("snapshot"),
+            F.col("v").alias("title"), "rank", "links",
+        )
+        write_state(rows, f"{root}/state", partition_cols=["run_name", "snapshot"], mode="append")
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        marks = [(k, f"iter{s:02d}", True, now, caps[k]) for k, s in steps.items()]
+        spark.createDataFrame(marks, "run_name string, snapshot string, committed boolean, written_at timestamp, "
+                                     "max_iter int").coalesce(1).write.mode("append").parquet(f"{root}/manifest")
+
+    outcome = iterate_ranks(ws, graphs.edges, graphs.start, graphs.runs, on_step=save)
+    final = outcome.ranks.select(F.col("g").alias("run_name"), F.col("v").alias("title"), "rank")
+    ordered = assign_positions(ws, final, rank_order(), ["run_name"], name="resume_order")
+    write_ranking(ordered, f"{root}/final", single_file=True, mode="overwrite", group_cols=["run_name"])
+    info = [(g, outcome.last_step[g], outcome.converged[g]) for g in outcome.last_step]
+    per_run = spark.createDataFrame(info, "run_name string, last_step int, converged boolean")
+    return final.join(F.broadcast(per_run), "run_name").select("run_name", "title", "rank", "last_step", "converged")
+
+
+def run_discard_job(spark: SparkSession, snapshots: DataFrame, manifest_out: str) -> DataFrame:
+    """Write the manifest without its uncommitted rows as a new version; return the removed rows.
+
+    The partial folders themselves are listed for removal by whoever owns them; this job
+    never deletes data it did not write.
+    """
+    m = snapshots.dropDuplicates(["run_name", "snapshot"])
+    m.where(F.col("committed")).write.mode("error").parquet(manifest_out)
+    return m.where(~F.col("committed"))

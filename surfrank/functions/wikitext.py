@@ -51,7 +51,8 @@ def raw_link_targets(line: Column) -> Column:
 
 def link_target_keys(raw_targets: Column) -> Column:
     """Turn an array of raw targets into page-title join keys (decode, then capitalize)."""
-    return F.transform(raw_targets, lambda t: capitalize_leading_ascii(decode_entities(t)))
+    decoded = F.transform(raw_targets, decode_entities)
+    return F.transform(decoded, capitalize_leading_ascii)
 
 
 def is_blank_line(line: Column) -> Column:

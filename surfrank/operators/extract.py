@@ -68,7 +68,8 @@ def titled_pages(dump: DataFrame) -> DataFrame:
         decode_entities(raw_title(F.col("line"))).alias("title"),
         link_target_keys(raw_link_targets(F.col("line"))).alias("targets"),
     ).where(F.col("title") != "")
-    return rows.dropDuplicates(["shard", "byte_offset"])
+    # copies of a position are identical rows, so a hash-based distinct drops them
+    return rows.distinct()
 
 
 def extract_titles(dump: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def extract_titles(dump: DataFrame) -> DataFrame:
     return (
         dump.select("shard", "byte_offset", decode_entities(raw_title(F.col("line"))).alias("title"))
         .where(F.col("title") != "")
-        .dropDuplicates(["shard", "byte_offset"])
+        .distinct()
     )
 
 
@@ -123,7 +124,7 @@ def link_matches(dump: DataFrame) -> DataFrame:
         "byte_offset",
         decode_entities(raw_title(F.col("line"))).alias("src"),
         F.regexp_extract_all(F.col("line"), F.lit(LINK_MATCH_PATTERN), F.lit(0)).alias("matches"),
-    ).where(F.col("src") != "").dropDuplicates(["shard", "byte_offset"])
+    ).where(F.col("src") != "").distinct()
     m = rows.select("src", F.explode("matches").alias("m"))
     closing = F.when(F.col("m").endswith("]]"), F.lit("close")).when(
         F.col("m").endswith("|"), F.lit("pipe")

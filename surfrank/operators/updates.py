@@ -46,7 +46,7 @@ def dump_page_lines(dump: DataFrame) -> DataFrame:
     return (
         dump.select("shard", "byte_offset", decode_entities(raw_title(F.col("line"))).alias("title"), "line")
         .where(F.col("title") != "")
-        .dropDuplicates(["shard", "byte_offset"])
+        .distinct()
     )
 
 

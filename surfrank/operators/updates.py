@@ -16,13 +16,13 @@ from surfrank.functions import decode_entities, raw_title
 
 
 def revisions(feed: DataFrame) -> DataFrame:
-    """One row per rev_id, all columns (copies are identical, so any copy is kept)."""
-    return feed.dropDuplicates(["rev_id"])
+    """One row per rev_id, all columns (copies are identical rows, so a distinct drops them)."""
+    return feed.distinct()
 
 
 def winning_revisions(feed: DataFrame) -> DataFrame:
     """page_title, rev_id, action, event_ts of the winner, revisions (distinct rev_ids, null times included)."""
-    keys = feed.select("rev_id", "page_title", "action", "event_ts").dropDuplicates(["rev_id"])
+    keys = feed.select("rev_id", "page_title", "action", "event_ts").distinct()
     best = keys.groupBy("page_title").agg(
         F.max(F.when(F.col("event_ts").isNotNull(), F.struct("event_ts", "rev_id", "action"))).alias("w"),
         F.count(F.lit(1)).alias("revisions"),

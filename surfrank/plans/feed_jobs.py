@@ -48,7 +48,7 @@ def late_revision_report(spark: SparkSession, data_dir: str, lag_hours: int = 1)
 
 def most_edited_titles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k titles with the most revisions and their share of all revisions."""
-    keys = read_page_updates(spark, data_dir).select("rev_id", "page_title").dropDuplicates(["rev_id"])
+    keys = read_page_updates(spark, data_dir).select("rev_id", "page_title").distinct()
     counts = keys.groupBy("page_title").agg(F.count(F.lit(1)).alias("revisions"))
     total = keys.count()
     top = top_rows(counts, k, [F.col("revisions").desc(), utf16_key(F.col("page_title")).asc()])

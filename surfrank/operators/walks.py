@@ -15,7 +15,7 @@ each step, so random draws stay fixed if a task is retried.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from surfrank.operators.order import assign_positions
@@ -96,8 +96,10 @@ def random_walk_ranks(
         jump = moving.where(F.col("out_degree") == 0).select(
             F.floor(F.col("u_pick") * F.lit(n_vertices)).cast("bigint").alias("di")
         ).join(jumps, "di").select(F.col("v").alias("at"))
-        surfers = ws.materialize(follow.unionByName(jump), f"walk_{step}")
-        if surfers.limit(1).count() == 0:
+        alive = Observation(f"walk_{ws.id}_{step}")
+        moved = follow.unionByName(jump).observe(alive, F.count(F.lit(1)).alias("n"))
+        surfers = ws.materialize(moved, f"walk_{step}")
+        if alive.get["n"] == 0:
             break
         visits.append(surfers.groupBy("at").agg(F.count(F.lit(1)).alias("n")))
     allv = visits[0]

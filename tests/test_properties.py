@@ -70,3 +70,21 @@ def test_each_step_reads_a_written_table(spark, capsys):
         assert "Join" not in text and "Exchange" not in text
         assert "Python" not in text
         assert "Scan parquet" in text
+
+
+def test_random_walks_approximate_the_ranking(spark):
+    from surfrank.operators.rankgraph import build_rank_graph
+    from surfrank.operators.extract import titled_pages
+    from surfrank.operators.walks import random_walk_ranks
+
+    lines = random_pages(11)
+    rows = [{"shard": "f", "byte_offset": i, "line": x} for i, x in enumerate(lines)]
+    exact, _ = DumpModel(rows).rank(tol=1e-12, max_iter=200)
+    ws = Workspace(spark, "walk_test")
+    graph = build_rank_graph(ws, titled_pages(dump_of(spark, lines)))
+    ranks, steps = random_walk_ranks(ws, graph, walkers=64)
+    names = {r["v"]: r["title"] for r in graph.vertices.collect()}
+    est = {names[r["v"]]: r["rank"] for r in ranks.collect()}
+    assert sum(est.values()) == pytest.approx(1.0, abs=1e-9)
+    assert sum(abs(est[t] - exact[t]) for t in exact) < 0.15
+    assert steps > 5

@@ -117,8 +117,14 @@ def normalized_links(dump: DataFrame) -> DataFrame:
     ).select("shard", "byte_offset", (F.col("pos") + 1).cast("int").alias("ordinal"), "src", "dst")
 
 
-def link_matches(dump: DataFrame) -> DataFrame:
-    """Link occurrences with how each match closed: src, dst, ending (pipe, section, close)."""
+def link_matches(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Link occurrences with how each match closed, and the titles, from one parse.
+
+    Returns (links, titles): links has src, dst, ending (pipe, section or close); titles
+    holds the distinct titles of the same lines, so callers need not parse the dump again.
+    """
+    from surfrank.functions import capitalize_leading_ascii
+
     rows = dump.select(
         "shard",
         "byte_offset",
@@ -131,6 +137,5 @@ def link_matches(dump: DataFrame) -> DataFrame:
     ).otherwise(F.lit("section"))
     cut = F.when(F.col("m").endswith("]]"), F.lit(2)).otherwise(F.lit(1))
     target = F.col("m").substr(F.lit(3), F.length("m") - 2 - cut)
-    from surfrank.functions import capitalize_leading_ascii
-
-    return m.select("src", capitalize_leading_ascii(decode_entities(target)).alias("dst"), closing.alias("ending"))
+    links = m.select("src", capitalize_leading_ascii(decode_entities(target)).alias("dst"), closing.alias("ending"))
+    return links, rows.select(F.col("src").alias("title")).distinct()

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surfrank.functions import link_target_keys
 from surfrank.operators.extract import line_facts, titled_pages
 
 
@@ -48,8 +49,14 @@ def resolve_links(link_pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
-def build_title_graph(dump: DataFrame) -> TitleGraph:
-    pages = titled_pages(dump)
+def pages_from_facts(facts: DataFrame) -> DataFrame:
+    """Titled pages (shard, byte_offset, title, targets) from ``line_facts``, reusing its parse."""
+    return facts.where(F.col("titled")).select("shard", "byte_offset", "title", link_target_keys(F.col("raw_targets")).alias("targets"))
+
+
+def build_title_graph(dump: DataFrame, pages: DataFrame | None = None) -> TitleGraph:
+    """The title graph of a dump; pass ``pages`` to reuse lines that were already parsed."""
+    pages = pages if pages is not None else titled_pages(dump)
     vertices = vertices_of(pages)
     pairs = link_pairs_of(pages)
     return TitleGraph(pages, vertices, pairs, resolve_links(pairs, vertices))
@@ -89,7 +96,7 @@ def adjacency(graph: TitleGraph) -> DataFrame:
     )
 
 
-def dangling_pages(graph: TitleGraph, dump: DataFrame) -> DataFrame:
+def dangling_pages(graph: TitleGraph) -> DataFrame:
     """Vertices with no edge; has_link_markup tells whether any of their lines had a link."""
     with_edges = graph.edges.select(F.col("src").alias("title")).distinct()
     markup = graph.pages.groupBy("title").agg(F.max(F.size("targets") > 0).alias("has_link_markup"))
@@ -100,14 +107,16 @@ def dangling_pages(graph: TitleGraph, dump: DataFrame) -> DataFrame:
     )
 
 
-def graph_stats(dump: DataFrame) -> DataFrame:
+def graph_stats(dump: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row: n_pages, n_untitled, n_vertices, n_dangling, n_link_occurrences, n_edges.
 
     Position counts and vertex counts come from two inputs unioned into one global
-    aggregate, so no join of one-row tables is needed.
+    aggregate, so no join of one-row tables is needed. ``parsed`` (``line_facts`` of the
+    dump, ideally written once) avoids parsing the text again.
     """
-    graph = build_title_graph(dump)
-    facts = line_facts(dump).select(
+    parsed = parsed if parsed is not None else line_facts(dump)
+    graph = build_title_graph(dump, pages_from_facts(parsed))
+    facts = parsed.select(
         F.col("titled"),
         F.when(F.col("titled"), F.size("raw_targets")).alias("n_links"),
         F.lit(None).cast("bigint").alias("out_degree"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surfrank.operators import sketches
 from surfrank.operators.extract import extract_titles, titled_pages
-from surfrank.operators.graph import build_title_graph
+from surfrank.plans.common import dump_graph
 from surfrank.plans.ranking_job import rank_dump
 from surfrank.sources.tables import read_dump_lines, read_page_updates
 
@@ -41,7 +41,7 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_in_degree_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vertex, a count-min estimate of incoming edges; never below the true in-degree."""
-    graph = build_title_graph(read_dump_lines(spark, data_dir))
+    graph = dump_graph(spark, data_dir)
     sketch = sketches.count_min_sketch(graph.edges, "dst", "occurrences")
     est = sketches.estimate_counts(graph.vertices.select("title"), "title", sketch)
     return est.select("title", F.col("estimate").alias("approx_in_degree"))

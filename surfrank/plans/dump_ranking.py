@@ -15,6 +15,7 @@ from surfrank.operators.extract import titled_pages
 from surfrank.operators.order import assign_positions, rank_order, top_rows
 from surfrank.operators.rank import GroupRun, contributions, inbound_mass, step_ranks
 from surfrank.operators.rankgraph import build_rank_graph, id_adjacency
+from surfrank.plans.common import dump_graph
 from surfrank.plans.ranking_job import rank_dump
 from surfrank.session import Workspace
 from surfrank.sources.tables import read_dump_lines
@@ -47,11 +48,13 @@ def rank_deduplicated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ranked_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k best-ranked vertices with their in-degree."""
-    dump = read_dump_lines(spark, data_dir)
-    result = rank_dump(spark, dump)
-    top = top_rows(result.ranks.select("title", "rank"), k, rank_order())
-    indeg = g.in_degrees(g.build_title_graph(dump))
-    return top.join(indeg, "title", "left").select("position", "title", "rank", "in_degree")
+    result = rank_dump(spark, read_dump_lines(spark, data_dir))
+    top = top_rows(result.ranks.select("title", "v", "rank"), k, rank_order())
+    # in-degrees from the id graph already written, so the dump is parsed once
+    inc = result.graph.edges.join(top.select(F.col("v").alias("dst")), "dst", "left_semi").groupBy(
+        F.col("dst").alias("v")).agg(F.sum("occ").alias("in_degree"))
+    return top.join(inc, "v", "left").select(
+        "position", "title", "rank", F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"))
 
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +127,14 @@ def dangling_rank_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex at 1 / V."""
-    vertices = g.build_title_graph(read_dump_lines(spark, data_dir)).vertices
+    vertices = dump_graph(spark, data_dir).vertices
     n = vertices.count()
     return vertices.select("title", F.lit(1.0 / n if n else 0.0).alias("rank"))
 
 
 def parse_dump_to_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial state: title, rank 1 / V, sorted edge targets (the iter00 snapshot)."""
-    tg = g.build_title_graph(read_dump_lines(spark, data_dir))
+    tg = dump_graph(spark, data_dir)
     adj = g.adjacency(tg)
     n = tg.vertices.count()
     return adj.select("title", F.lit(1.0 / n if n else 0.0).alias("rank"), "links")
@@ -139,7 +142,7 @@ def parse_dump_to_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_step_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share each link pair sends in the first step: occurrences * (1 / V) / out_degree."""
-    tg = g.build_title_graph(read_dump_lines(spark, data_dir))
+    tg = dump_graph(spark, data_dir)
     n = tg.vertices.count()
     deg = tg.edges.groupBy("src").agg(F.sum("occurrences").alias("out_degree"))
     start = F.lit(1.0 / n if n else 0.0)

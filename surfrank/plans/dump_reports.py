@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from surfrank.functions import capitalize_leading_ascii, utf16_key
 from surfrank.operators import extract, graph as g
 from surfrank.operators.order import top_rows
+from surfrank.plans.common import dump_graph, parsed_dump
 from surfrank.sources.tables import read_dump_lines
 
 
@@ -36,56 +37,55 @@ def normalized_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct titles with the number of lines carrying each."""
-    return g.build_title_graph(_dump(spark, data_dir)).vertices
+    return dump_graph(spark, data_dir).vertices
 
 
 def resolve_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved link pairs (src, dst) with their edge multiplicity."""
-    return g.build_title_graph(_dump(spark, data_dir)).edges
+    return dump_graph(spark, data_dir).edges
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid outgoing link occurrences per vertex and whether it is dangling."""
-    return g.out_degrees(g.build_title_graph(_dump(spark, data_dir)))
+    return g.out_degrees(dump_graph(spark, data_dir))
 
 
 def dangling_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices without edges, split by whether their lines had link markup at all."""
-    dump = _dump(spark, data_dir)
-    return g.dangling_pages(g.build_title_graph(dump), dump)
+    return g.dangling_pages(dump_graph(spark, data_dir))
 
 
 def page_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted edge targets per vertex, repeats kept, empty for dangling vertices."""
-    return g.adjacency(g.build_title_graph(_dump(spark, data_dir)))
+    return g.adjacency(dump_graph(spark, data_dir))
 
 
 def in_degree_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming edge occurrences and distinct linking pages per vertex."""
-    return g.in_degrees(g.build_title_graph(_dump(spark, data_dir)))
+    return g.in_degrees(dump_graph(spark, data_dir))
 
 
 def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page, untitled-line, vertex, dangling, link and edge counts in one row."""
-    return g.graph_stats(_dump(spark, data_dir))
+    return g.graph_stats(None, parsed_dump(spark, data_dir))
 
 
 def top_pages_by_in_degree(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k most linked-to vertices by incoming edge occurrences."""
-    deg = g.in_degrees(g.build_title_graph(_dump(spark, data_dir)))
+    deg = g.in_degrees(dump_graph(spark, data_dir))
     top = top_rows(deg, k, [F.col("in_degree").desc(), utf16_key(F.col("title")).asc()])
     return top.select("position", "title", "in_degree", "linking_pages")
 
 
 def out_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of vertices per out-degree value."""
-    deg = g.out_degrees(g.build_title_graph(_dump(spark, data_dir)))
+    deg = g.out_degrees(dump_graph(spark, data_dir))
     return deg.groupBy("out_degree").agg(F.count(F.lit(1)).alias("n_vertices"))
 
 
 def in_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of vertices per in-degree value."""
-    deg = g.in_degrees(g.build_title_graph(_dump(spark, data_dir)))
+    deg = g.in_degrees(dump_graph(spark, data_dir))
     return deg.groupBy("in_degree").agg(F.count(F.lit(1)).alias("n_vertices"))
 
 
@@ -130,7 +130,7 @@ def shard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link targets that match no page, by link occurrences and distinct linking pages."""
-    tg = g.build_title_graph(_dump(spark, data_dir))
+    tg = dump_graph(spark, data_dir)
     dead = tg.link_pairs.join(tg.vertices.select(F.col("title").alias("dst")), "dst", "left_anti")
     return dead.groupBy(F.col("dst").alias("target")).agg(
         F.sum("occurrences").cast("bigint").alias("occurrences"),
@@ -140,7 +140,7 @@ def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices no other title links to, with their self-link count."""
-    tg = g.build_title_graph(_dump(spark, data_dir))
+    tg = dump_graph(spark, data_dir)
     linked = tg.edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("title")).distinct()
     selfs = tg.edges.where(F.col("src") == F.col("dst")).select(
         F.col("dst").alias("title"), F.col("occurrences").alias("self_links")
@@ -154,7 +154,7 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_linking_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices with edges to themselves: self-link count and full out-degree."""
-    tg = g.build_title_graph(_dump(spark, data_dir))
+    tg = dump_graph(spark, data_dir)
     return tg.edges.groupBy(F.col("src").alias("title")).agg(
         F.sum(F.when(F.col("src") == F.col("dst"), F.col("occurrences")).otherwise(0)).cast("bigint").alias(
             "self_links"
@@ -165,7 +165,7 @@ def self_linking_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlinkable_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices starting with ASCII a-z, which no link can reach, and whether a capitalized twin exists."""
-    vertices = g.build_title_graph(_dump(spark, data_dir)).vertices.select("title")
+    vertices = dump_graph(spark, data_dir).vertices.select("title")
     lower = vertices.where(F.substring("title", 1, 1).between("a", "z")).withColumn(
         "twin", capitalize_leading_ascii(F.col("title"))
     )
@@ -177,9 +177,8 @@ def unlinkable_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_markup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link occurrences by closing markup and whether the target is a page."""
-    dump = _dump(spark, data_dir)
-    links = extract.link_matches(dump)
-    vertices = g.build_title_graph(dump).vertices.select(F.col("title").alias("dst"), F.lit(True).alias("hit"))
+    links, titles = extract.link_matches(_dump(spark, data_dir))
+    vertices = titles.select(F.col("title").alias("dst"), F.lit(True).alias("hit"))
     resolved = links.join(vertices, "dst", "left").withColumn("resolved", F.coalesce("hit", F.lit(False)))
     return resolved.groupBy("ending", "resolved").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("dst").alias("distinct_targets")

@@ -175,3 +175,16 @@ def test_positions_per_group(spark):
            for r in assign_positions(ws, df, rank_order(), ["run"], partitions=3).collect()}
     assert got == {("g1", "c"): 1, ("g1", "a"): 2, ("g1", "b"): 3, ("g2", "😀"): 1, ("g2", "Ａ"): 2, ("g2", "z"): 3}
     ws.close()
+
+
+def test_top_ranked_pages_matches_model(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    model = DumpModel(load_rows(os.path.join(d, "dump_lines.parquet")))
+    want, _ = model.rank()
+    pos = positions(want)
+    got = [(r["position"], r["title"], r["rank"], r["in_degree"]) for r in q.top_ranked_pages(spark, d).collect()]
+    assert len(got) == min(100, len(want))
+    for p, title, rank, indeg in got:
+        assert pos[title] == p
+        assert rank == pytest.approx(want[title], rel=1e-9)
+        assert indeg == model.in_degree[title]

@@ -41,6 +41,8 @@ MAX_STEPS = 30
 # Hot sources: at most HOT_SOURCES_MAX vertices can have more than E / HOT_SOURCES_MAX edges.
 HOT_SOURCES_MAX = 10_000
 HOT_DEGREE_FLOOR = 100_000
+# Up to this many graphs per step report their scalars as observed metrics of the step write.
+OBSERVED_GROUPS_MAX = 64
 
 
 @dataclass
@@ -179,17 +181,20 @@ def iterate_ranks(
             contribs = contribs.unionByName(contributions(hot_edges, F.broadcast(hot_ranks)))
         new = step_ranks(ranks, inbound_mass(contribs), runs, dangling, active, damping).drop("inbound")
         name = f"ranks_{step:04d}"
-        if len(runs) == 1:
-            # one graph: the write itself reports the step's L1 change and next dangling mass
+        if len(active) <= OBSERVED_GROUPS_MAX:
+            # the write itself reports each active graph's L1 change and next dangling mass
             obs = Observation(f"step_{ws.id}_{step}")
-            new = new.observe(
-                obs,
-                F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))), F.lit(0.0)).alias("delta"),
-                F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dmass"),
-            )
+            metrics = []
+            for i, k in enumerate(active):
+                mine = F.lit(True) if len(runs) == 1 else (F.col("g") == F.lit(k))
+                metrics.append(F.coalesce(F.sum(F.when(mine, F.abs(F.col("rank") - F.col("prev_rank")))),
+                                          F.lit(0.0)).alias(f"delta_{i}"))
+                metrics.append(F.coalesce(F.sum(F.when(mine & (F.col("out_degree") == 0), F.col("rank"))),
+                                          F.lit(0.0)).alias(f"dmass_{i}"))
+            new = new.observe(obs, *metrics)
             ranks = ws.materialize_bucketed(new, name, ["g", "v"], nb, shuffle=False)
-            metrics = obs.get
-            scalars = {k: (float(metrics["delta"]), float(metrics["dmass"])) for k in runs}
+            got = obs.get
+            scalars = {k: (float(got[f"delta_{i}"]), float(got[f"dmass_{i}"])) for i, k in enumerate(active)}
         else:
             ranks = ws.materialize_bucketed(new, name, ["g", "v"], nb, shuffle=False)
             scalars = _scalars(ranks, active, with_delta=True)

@@ -147,3 +147,11 @@ def run_ranking_job(
     summary = json.dumps(result.counts())
     spark.createDataFrame([(summary,)], "value string").coalesce(1).write.mode(mode).text(f"{root}/summary")
     return result
+
+
+def run_page_id_job(spark: SparkSession, dump: DataFrame, path: str) -> DataFrame:
+    """Write the title-to-id table (title, page_id) of a dump for reuse; return it as read back."""
+    ws = Workspace(spark, "page_ids")
+    graph = build_rank_graph(ws, titled_pages(dump))
+    graph.vertices.select("title", F.col("v").alias("page_id")).write.mode("error").parquet(path)
+    return spark.read.parquet(path)

@@ -237,3 +237,14 @@ def run_discard_job(spark: SparkSession, snapshots: DataFrame, manifest_out: str
     m = snapshots.dropDuplicates(["run_name", "snapshot"])
     m.where(F.col("committed")).write.mode("error").parquet(manifest_out)
     return m.where(~F.col("committed"))
+
+
+def run_sort_job(spark: SparkSession, state_lines: DataFrame, snapshots: DataFrame, out_root: str,
+                 single_file: bool = True) -> None:
+    """Write ``out_root/run_name=R/`` with each run's resume-point ranks as ordered ranking text."""
+    from surfrank.sources.ranking_text import write_ranking
+
+    state = resume_state(state_lines, snapshots).select("run_name", "title", "rank")
+    ws = Workspace(spark, "sort_job")
+    ordered = assign_positions(ws, state, rank_order(), ["run_name"], name="run_order")
+    write_ranking(ordered, out_root, single_file=single_file, group_cols=["run_name"])

@@ -59,3 +59,22 @@ def test_resume_job_continues_after_a_stop(spark, scratch_dir, data_root):
     assert marks.groupBy("run_name", "snapshot").count().where("count > 1").count() == 0
     finals = glob.glob(f"{root}/final/run_name=*/part-*")
     assert len(finals) == len(points)
+
+
+def test_sort_and_id_jobs_write_tables(spark, scratch_dir, data_root):
+    from surfrank.plans.ranking_job import run_page_id_job
+    from tests.test_ranking import F1, dump_of as dump_rows
+
+    d = os.path.join(data_root, "sf0.01")
+    lines = spark.read.parquet(f"{d}/state_lines.parquet")
+    snaps = spark.read.parquet(f"{d}/run_snapshots.parquet")
+    sr.run_sort_job(spark, lines, snaps, f"{scratch_dir}/sorted")
+    want = {}
+    for r in sr.write_ranking_text(spark, d).collect():
+        want.setdefault(r["run_name"], []).append((r["position"], r["line"]))
+    for run, rows in want.items():
+        files = glob.glob(f"{scratch_dir}/sorted/run_name={run}/part-*")
+        assert len(files) == 1
+        assert open(files[0], encoding="utf-8").read().splitlines() == [x for _, x in sorted(rows)]
+    ids = run_page_id_job(spark, dump_rows(spark, F1), f"{scratch_dir}/ids").collect()
+    assert len({r["page_id"] for r in ids}) == len(ids) == 6

@@ -11,8 +11,9 @@ import duckdb
 import pytest
 
 from surfrank.plans import approx_jobs, dump_ranking, dump_reports, feed_jobs, saved_runs, sql_checks
+from surfrank.streaming import jobs as stream_jobs
 
-MODULES = [dump_reports, dump_ranking, feed_jobs, saved_runs, approx_jobs]
+MODULES = [dump_reports, dump_ranking, feed_jobs, saved_runs, approx_jobs, stream_jobs]
 TABLES = ["dump_lines", "page_updates", "state_lines", "run_snapshots"]
 
 

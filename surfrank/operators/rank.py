@@ -43,6 +43,8 @@ HOT_SOURCES_MAX = 10_000
 HOT_DEGREE_FLOOR = 100_000
 # Up to this many graphs per step report their scalars as observed metrics of the step write.
 OBSERVED_GROUPS_MAX = 64
+# Up to this many graphs carry their per-step constants as literals; more use a broadcast table.
+LITERAL_GROUPS_MAX = 64
 
 
 @dataclass
@@ -88,14 +90,25 @@ def inbound_mass(contribs: DataFrame) -> DataFrame:
 
 def step_ranks(ranks: DataFrame, inbound: DataFrame, runs: dict[Any, GroupRun], dangling: dict[Any, float],
                active: list[Any], damping: float) -> DataFrame:
-    """Apply one update to the active graphs; inactive graphs keep their ranks."""
+    """Apply one update to the active graphs; inactive graphs keep their ranks.
+
+    Per-graph constants are literals for a few graphs; for many they come from a table with
+    one row per graph, broadcast (its size is the number of graphs, known here).
+    """
     g = F.col("g")
-    base = _per_group({k: (1.0 - damping) / runs[k].n_pages for k in runs}, g)
-    spread = _per_group({k: dangling[k] / runs[k].n_pages for k in runs}, g)
     inb = inbound.select("g", F.col("dst").alias("v"), "inbound").hint("shuffle_hash")
     joined = ranks.join(inb, ["g", "v"], "left")
+    if len(runs) <= LITERAL_GROUPS_MAX:
+        base = _per_group({k: (1.0 - damping) / runs[k].n_pages for k in runs}, g)
+        spread = _per_group({k: dangling[k] / runs[k].n_pages for k in runs}, g)
+        is_active = F.lit(True) if len(active) == len(runs) else g.isin(list(active))
+    else:
+        live = set(active)
+        rows = [(k, (1.0 - damping) / r.n_pages, dangling[k] / r.n_pages, k in live) for k, r in runs.items()]
+        params = ranks.sparkSession.createDataFrame(rows, ["g", "_base", "_spread", "_active"])
+        joined = joined.join(F.broadcast(params), "g")
+        base, spread, is_active = F.col("_base"), F.col("_spread"), F.col("_active")
     new_rank = base + F.lit(damping) * (F.coalesce(F.col("inbound"), F.lit(0.0)) + spread)
-    is_active = F.lit(True) if len(active) == len(runs) else g.isin(list(active))
     return joined.select(
         "g",
         "v",

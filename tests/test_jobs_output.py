@@ -78,3 +78,22 @@ def test_sort_and_id_jobs_write_tables(spark, scratch_dir, data_root):
         assert open(files[0], encoding="utf-8").read().splitlines() == [x for _, x in sorted(rows)]
     ids = run_page_id_job(spark, dump_rows(spark, F1), f"{scratch_dir}/ids").collect()
     assert len({r["page_id"] for r in ids}) == len(ids) == 6
+
+
+def test_text_dump_reader_ranks_like_the_table(spark, scratch_dir):
+    from surfrank.plans.ranking_job import rank_dump
+    from surfrank.sources.tables import read_dump_text
+
+    path = f"{scratch_dir}/dump"
+    os.makedirs(path)
+    with open(f"{path}/pages-1.txt", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(F1[:3]) + "\n")
+    with open(f"{path}/pages-2.txt", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(F1[3:]) + "\n<mediawiki>\n")
+    text = read_dump_text(spark, path)
+    assert text.select("shard", "byte_offset").distinct().count() == 7
+    got = {r["title"]: r["rank"] for r in rank_dump(spark, text).ranks.collect()}
+    want = {r["title"]: r["rank"] for r in rank_dump(spark, dump_of(spark, F1)).ranks.collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-15)

@@ -5,12 +5,11 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
 from surfrank.plans import feed_jobs as fj
 from surfrank.plans import saved_runs as sr
-from tests.model import TITLE_RE, DumpModel, decode, load_rows, utf16
+from tests.model import DumpModel, load_rows, utf16
 
 SETS = ["sf0.01", "odd"]
 

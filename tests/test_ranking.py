@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from surfrank.operators.order import assign_positions, rank_order
 from surfrank.plans import dump_ranking as q

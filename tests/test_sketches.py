@@ -6,7 +6,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from surfrank.operators import sketches
 from surfrank.plans import approx_jobs as aj

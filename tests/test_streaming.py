@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from surfrank.streaming import dump as dump_stream
 from surfrank.streaming import feed as feed_stream

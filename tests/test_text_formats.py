@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import glob
-import math
-import os
 
 import pytest
 from hypothesis import given, settings

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs that SQL can state, for cross-checking results in DuckDB.
+"""Cross-check SQL of the jobs that SQL can state, for checking results in DuckDB.
 
 Each ``<job>.sql`` file beside this module computes the same rows as the job of that name
 over tables registered as views under their table names (``dump_lines``, ``page_updates``,
@@ -15,5 +15,5 @@ _HERE = Path(__file__).parent
 
 
 def statements() -> dict[str, str]:
-    """Job name to SQL text, for every job that has a reference statement."""
+    """Job name to SQL text, for every job that has a cross-check statement."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

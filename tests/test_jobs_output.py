@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from surfrank.plans import saved_runs as sr
 from surfrank.plans.ranking_job import run_ranking_job
 from surfrank.sources.state_text import read_state
-from tests.test_ranking import F1, dump_of
+from tests.test_ranking import SIX_PAGE_DUMP, dump_of
 
 
 def test_ranking_job_writes_result_folders(spark, scratch_dir):
     root = f"{scratch_dir}/result"
-    lines = F1 + ["", "<mediawiki>"]
+    lines = SIX_PAGE_DUMP + ["", "<mediawiki>"]
     result = run_ranking_job(spark, dump_of(spark, lines), root, snapshots=True)
     files = sorted(glob.glob(f"{root}/final/part-*"))
     assert len(files) == 1
@@ -63,7 +63,7 @@ def test_resume_job_continues_after_a_stop(spark, scratch_dir, data_root):
 
 def test_sort_and_id_jobs_write_tables(spark, scratch_dir, data_root):
     from surfrank.plans.ranking_job import run_page_id_job
-    from tests.test_ranking import F1, dump_of as dump_rows
+    from tests.test_ranking import SIX_PAGE_DUMP, dump_of as dump_rows
 
     d = os.path.join(data_root, "sf0.01")
     lines = spark.read.parquet(f"{d}/state_lines.parquet")
@@ -76,7 +76,7 @@ def test_sort_and_id_jobs_write_tables(spark, scratch_dir, data_root):
         files = glob.glob(f"{scratch_dir}/sorted/run_name={run}/part-*")
         assert len(files) == 1
         assert open(files[0], encoding="utf-8").read().splitlines() == [x for _, x in sorted(rows)]
-    ids = run_page_id_job(spark, dump_rows(spark, F1), f"{scratch_dir}/ids").collect()
+    ids = run_page_id_job(spark, dump_rows(spark, SIX_PAGE_DUMP), f"{scratch_dir}/ids").collect()
     assert len({r["page_id"] for r in ids}) == len(ids) == 6
 
 
@@ -87,13 +87,13 @@ def test_text_dump_reader_ranks_like_the_table(spark, scratch_dir):
     path = f"{scratch_dir}/dump"
     os.makedirs(path)
     with open(f"{path}/pages-1.txt", "w", encoding="utf-8") as fh:
-        fh.write("\n".join(F1[:3]) + "\n")
+        fh.write("\n".join(SIX_PAGE_DUMP[:3]) + "\n")
     with open(f"{path}/pages-2.txt", "w", encoding="utf-8") as fh:
-        fh.write("\n".join(F1[3:]) + "\n<mediawiki>\n")
+        fh.write("\n".join(SIX_PAGE_DUMP[3:]) + "\n<mediawiki>\n")
     text = read_dump_text(spark, path)
     assert text.select("shard", "byte_offset").distinct().count() == 7
     got = {r["title"]: r["rank"] for r in rank_dump(spark, text).ranks.collect()}
-    want = {r["title"]: r["rank"] for r in rank_dump(spark, dump_of(spark, F1)).ranks.collect()}
+    want = {r["title"]: r["rank"] for r in rank_dump(spark, dump_of(spark, SIX_PAGE_DUMP)).ranks.collect()}
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-15)

@@ -12,7 +12,7 @@ from surfrank.plans.ranking_job import rank_dump
 from surfrank.session import Workspace
 from tests.model import DumpModel, load_rows, positions
 
-F1 = [
+SIX_PAGE_DUMP = [
     "<page><title>A</title><text>[[B]] [[b|alias]] [[C#History]] [[Nowhere]]</text></page>",
     "<page><title>B</title><text>[[C]]</text></page>",
     "<page><title>C</title><text>[[A]] [[C]] [[r&amp;D]]</text></page>",
@@ -36,7 +36,7 @@ def ranks_of(result):
 
 
 def test_six_page_dump(spark):
-    result = rank_dump(spark, dump_of(spark, F1))
+    result = rank_dump(spark, dump_of(spark, SIX_PAGE_DUMP))
     counts = result.counts()
     assert (counts["n_pages"], counts["n_vertices"], counts["n_dangling"]) == (6, 6, 3)
     ranking = {r["title"]: (r["rank"], r["position"]) for r in result.ranking().collect()}
@@ -52,7 +52,7 @@ def test_six_page_dump(spark):
 
 
 def test_first_step_matches_exact_fractions(spark):
-    result = rank_dump(spark, dump_of(spark, F1), max_iter=1)
+    result = rank_dump(spark, dump_of(spark, SIX_PAGE_DUMP), max_iter=1)
     got = ranks_of(result)
     want = {"C": 239 / 720, "A": 103 / 720, "R&D": 103 / 720, "B": 137 / 720, "D": 23 / 240, "E": 23 / 240}
     for k, v in want.items():
@@ -83,7 +83,7 @@ def test_graph_shapes(spark, lines, steps, want):
 
 
 def test_no_steps_and_empty(spark):
-    result = rank_dump(spark, dump_of(spark, F1), max_iter=0)
+    result = rank_dump(spark, dump_of(spark, SIX_PAGE_DUMP), max_iter=0)
     assert result.steps == 0
     ranking = result.ranking().orderBy("position").collect()
     assert [r["title"] for r in ranking] == ["A", "B", "C", "D", "E", "R&D"]

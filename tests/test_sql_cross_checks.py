@@ -1,4 +1,4 @@
-"""Every reference SQL statement, run in DuckDB, against the Spark job of the same name."""
+"""Every cross-check SQL statement, run in DuckDB, against the Spark job of the same name."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def duck(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(sql_checks.statements()))
-def test_job_matches_reference_sql(spark, duck, name):
+def test_job_matches_cross_check_sql(spark, duck, name):
     d, con = duck
     sql = sql_checks.statements()[name]
     want_rel = con.execute(sql)

@@ -18,7 +18,12 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raise when none is configured."""
+    """The shared checkpoint folder of this session.
+
+    Uses the directory set on the SparkContext, else ``spark.checkpoint.dir``. A session in
+    local mode with neither gets a fresh scratch folder (there every task runs on this
+    machine); on a cluster the setting is required.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -27,6 +32,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="surfrank-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "No checkpoint directory: set spark.checkpoint.dir to a folder on shared storage "
         "(for example an HDFS or object-store path) before running iterative jobs."

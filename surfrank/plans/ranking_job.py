@@ -88,7 +88,7 @@ def rank_dump(
     title count as one page, so N equals the vertex count and ranks sum to one.
     Untitled lines are left out (see ``untitled_lines``). ``start_ranks`` (title, rank)
     warm-starts the titles it holds, for example from a previous ranking of the same
-    dump; other titles start at 1/V.
+    dump; other titles start at 1/V, and the start is rescaled to total 1.
     """
     ws = workspace or Workspace(spark, "rank")
     graph = build_rank_graph(ws, titled_pages(dump))
@@ -100,6 +100,11 @@ def rank_dump(
         prior = start_ranks.select("title", F.col("rank").alias("_prior"))
         start = named.join(prior, "title", "left").select(
             "g", "v", "out_degree", F.coalesce("_prior", F.col("rank")).alias("rank"))
+        # a start whose total differs from the uniform start's total of 1 carries an error that
+        # shrinks only by the damping factor per step, so rescale it to total 1
+        total = start.agg(F.sum("rank")).first()[0]
+        if total:
+            start = start.withColumn("rank", F.col("rank") / F.lit(float(total)))
     outcome = iterate_ranks(
         ws, graph.edges, start, runs, damping=damping, tol=tol, buckets=buckets,
         hot_degree=hot_degree, keep_snapshots=keep_snapshots,

@@ -188,3 +188,12 @@ def test_many_runs_use_a_parameter_table(spark, data_root, monkeypatch):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], rel=1e-12)
+
+
+def test_warm_start_needs_no_more_steps_than_a_cold_start(spark, data_root):
+    from surfrank.plans.ranking_job import rank_dump
+
+    d = os.path.join(data_root, "sf0.1")
+    cold = rank_dump(spark, fj._merged_dump(spark, d)).steps
+    warm = {r["steps"] for r in fj.warm_start_rerank_after_updates(spark, d).select("steps").distinct().collect()}
+    assert len(warm) == 1 and warm.pop() <= cold

@@ -1,13 +1,14 @@
 """Finds near-duplicate documents with b-bit MinHash and confirms every link on full sets.
 
 A text becomes the set of its hashed word shingles. 192 minima of that set make 32 band
-keys; documents that share a key are candidates. Of each minimum only the low two bits are
-kept, packed into six numbers, from which counting unequal bits gives the similarity of a
-candidate pair, corrected for chance agreement. Candidates that pass are confirmed on the
-full shingle sets.
+keys; documents that share a key are candidates. Candidates get 1,024 further minima, of
+which only the low two bits are kept, packed into 32 numbers. Counting unequal bits gives
+the similarity of a candidate pair, corrected for chance agreement. Pairs that pass are
+confirmed on the full shingle sets.
 
 Documents with equal sets stand behind one representative throughout. Within a band key,
-documents are first compared with one randomly drawn member only. What is connected then
+documents are first compared with one member only: once with a randomly drawn one, once
+with the one that shares most keys. What is connected then
 needs no more pairs, so only pairs between still separate components are compared in full.
 """
 
@@ -26,13 +27,14 @@ from surfrank.llm.components import connected_components
 from surfrank.llm.hash_filter import membership
 from surfrank.session import Workspace
 
-BANDS, ROWS, BITS = 32, 6, 2
-MINIMA = BANDS * ROWS
-PLANE = MINIMA // 64  # numbers that hold one bit of every minimum
-STARS = 2
+BANDS, ROWS = 32, 6
+SIGNED, BITS = 1024, 2
+PLANE = SIGNED // 64  # numbers that hold one bit of every minimum
+MARGIN = 0.06  # a pair's estimate lies further below its similarity once in about 30,000 pairs
 _random = np.random.default_rng(20240229)
-FACTORS = _random.integers(1 << 31, dtype=np.uint32, size=MINIMA) * np.uint32(2) + np.uint32(1)
-OFFSETS = _random.integers(1 << 32, dtype=np.uint32, size=MINIMA)
+FACTORS = _random.integers(1 << 31, dtype=np.uint32, size=BANDS * ROWS + SIGNED) * np.uint32(2) + np.uint32(1)
+OFFSETS = _random.integers(1 << 32, dtype=np.uint32, size=BANDS * ROWS + SIGNED)
+FOR_BANDS, FOR_SIGNATURE = slice(0, BANDS * ROWS), slice(BANDS * ROWS, None)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,26 +67,31 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-def minima(hashes: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of the ``MINIMA`` permutations."""
-    low = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
+def minima(hashes: np.ndarray, which: slice) -> np.ndarray:
+    """The smallest value of the set under each of the permutations ``which``."""
+    factors, offsets = FACTORS[which], OFFSETS[which]
+    low = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     keys = (hashes >> np.uint64(32)).astype(np.uint32)
-    for start in range(0, len(keys), 2048):
-        part = keys[start : start + 2048, None] * FACTORS
-        part += OFFSETS
+    for start in range(0, len(keys), 512):
+        part = keys[start : start + 512, None] * factors
+        part += offsets
         np.minimum(low, part.min(axis=0), out=low)
     return low
 
 
-def sign(hashes: np.ndarray) -> tuple[list[int], list[int]]:
-    """Band keys, and the low bits of the minima packed plane by plane."""
-    low = minima(hashes)
+def band_keys(hashes: np.ndarray) -> np.ndarray:
+    """One key for each band of minima."""
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in low.reshape(BANDS, ROWS).T:
+    for column in minima(hashes, FOR_BANDS).reshape(BANDS, ROWS).T:
         key = _mix(key + column)
-    mixed = _mix(low.astype(np.uint64))
+    return key.view(np.int64)
+
+
+def signature(hashes: np.ndarray) -> np.ndarray:
+    """The low bits of (mixed) minima, packed plane by plane."""
+    mixed = _mix(minima(hashes, FOR_SIGNATURE).astype(np.uint64))
     planes = [np.packbits((mixed >> np.uint64(40 + b)).astype(np.uint8) & 1).view(np.int64) for b in range(BITS)]
-    return key.view(np.int64).tolist(), np.concatenate(planes).tolist()
+    return np.concatenate(planes)
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -97,22 +104,22 @@ def estimated_similarity(a: Column, b: Column) -> Column:
             differ = differ.bitwiseOR(a[at].bitwiseXOR(b[at]))
         unequal = unequal + F.bit_count(differ)
     chance = 1 / (1 << BITS)
-    return (1 - unequal / MINIMA - chance) / (1 - chance)
+    return (1 - unequal / SIGNED - chance) / (1 - chance)
 
 
 def _signatures(documents: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
-    """(id, n_shingles, set_id, keys, bits); documents without words have a set_id of their own."""
+    """(id, n_shingles, set_id, keys); documents without words have a set_id of their own."""
 
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for text_ in texts:
                 hashes = shingles(text_, words)
-                keys, bits = sign(hashes) if len(hashes) else ([], [])
-                rows.append((len(hashes), hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(), keys, bits))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_id", "keys", "bits"])
+                keys = band_keys(hashes) if len(hashes) else []
+                rows.append((len(hashes), hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(), keys))
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_id", "keys"])
 
-    schema = "n_shingles long, set_id binary, keys array<long>, bits array<long>"
+    schema = "n_shingles long, set_id binary, keys array<long>"
     found = documents.select(F.col(doc_id).alias("id"), F.pandas_udf(signed, schema)(F.col(text)).alias("s")).select("id", "s.*")
     alone = F.concat(F.lit(b"-"), F.col("id").cast("string").cast("binary"))
     return found.withColumn("set_id", F.when(F.col("n_shingles") == 0, alone).otherwise(F.col("set_id")))
@@ -132,7 +139,7 @@ def _grouped(members: DataFrame, links: DataFrame, work: Workspace, name: str) -
     """The members of band keys that hold several components so far, with these components."""
     known = connected_components(links, work, f"{name}_components")
     labelled = members.join(known.withColumnRenamed("component", "c"), "id", "left").withColumn("c", F.coalesce("c", "id"))
-    labelled = work.materialize(labelled.select("key", "id", "bits", "c"), f"{name}_labelled")
+    labelled = work.materialize(labelled.select("key", "id", "bits", "keys", "c"), f"{name}_labelled")
     apart = labelled.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low < high")
     return labelled.join(apart.select("key"), "key")
 
@@ -155,47 +162,47 @@ def near_duplicate_groups(
     # One representative for each distinct set; one row for each set leaves a task.
     one = signed.filter("id is not null and n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"))
     owners = work.materialize(one, "representatives")
-    chosen = signed.select("id", "set_id", "keys", "bits").join(owners, ["set_id", "id"]).dropDuplicates(["set_id"])
+    chosen = signed.select("id", "set_id", "keys").join(owners, ["set_id", "id"]).dropDuplicates(["set_id"])
     keyed = chosen.select("id", F.explode("keys").alias("key"))
     shared = work.materialize(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "shared_keys")
     maybe_shared = membership(shared, "key")
-    members = work.materialize(
-        chosen.select("id", "bits", F.explode(F.filter("keys", maybe_shared)).alias("key")).join(shared, "key"), "members"
-    )
+    held = chosen.select("id", F.filter("keys", maybe_shared).alias("keys"))
+    held = held.select("id", "keys", F.explode("keys").alias("key")).join(shared, "key")
+    held = work.materialize(held, "shared_members")
 
-    # The sets of all candidates, read from their texts once.
-    candidates = members.select("id").distinct().withColumn("h", F.xxhash64("id"))
-    candidates = work.materialize(candidates, "candidates")
+    # Shingle sets and signatures of all candidates, read from their texts once.
+    candidates = work.materialize(held.select("id").distinct().withColumn("h", F.xxhash64("id")), "candidates")
     maybe_candidate = membership(candidates, "h")
 
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t, similarity.words).view(np.int64) for t in texts])
+    def full(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(text_, similarity.words) for text_ in texts]
+        return pd.DataFrame({"hashes": [s.view(np.int64) for s in sets], "bits": [signature(s) for s in sets]})
 
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter(maybe_candidate(F.xxhash64("id")))
-    sets = texts.select("id", F.pandas_udf(hashed, "array<long>")("text").alias("hashes"))
+    sets = texts.select("id", F.pandas_udf(full, "hashes array<long>, bits array<long>")("text").alias("s")).select("id", "s.*")
     sets = work.materialize(sets.join(candidates.select("id"), "id", "left_semi"), "sets")
 
-    # The estimate errs by less than 0.15 but once in about 100,000 pairs.
-    enough = similarity.percent / 100 - 0.15
+    enough = similarity.percent / 100 - MARGIN
     links = None
-    apart = members.withColumn("c", F.col("id"))
-    for star in range(STARS):
-        centre = F.min_by(F.struct("id", "bits", "c"), F.xxhash64("id", "key", F.lit(star)))
-        near = apart.join(apart.groupBy("key").agg(centre.alias("centre")), "key").filter("c != centre.c")
+    apart = held.join(sets.select("id", "bits"), "id").withColumn("c", F.col("id"))
+    for name, first in (("random", F.xxhash64("id", "key")), ("central", F.struct(-F.size("keys"), "id"))):
+        centres = apart.groupBy("key").agg(F.min_by(F.struct("id", "bits", "c"), first).alias("centre"))
+        near = apart.join(centres, "key").filter("c != centre.c")
         near = near.withColumn("estimate", estimated_similarity(F.col("bits"), F.col("centre.bits")))
         nearest = near.filter(F.col("estimate") >= enough).groupBy("id").agg(F.max_by("centre.id", "estimate").alias("b"))
         found = _confirmed(nearest.withColumnRenamed("id", "a"), sets, similarity.percent)
-        links = work.materialize(links.unionByName(found) if links else found, f"links_{star}")
-        apart = work.materialize(_grouped(members, links, work, f"star_{star}"), f"apart_{star}")
+        links = work.materialize(links.unionByName(found) if links else found, f"links_{name}")
+        apart = work.materialize(_grouped(apart.drop("c"), links, work, name), f"apart_{name}")
 
     # Every pair between components: one side lies outside the key's largest component.
     main = apart.groupBy("key", "c").count().groupBy("key").agg(F.max_by("c", F.struct("count", "c")).alias("main"))
-    outside = apart.join(main, "key").filter("c != main").select("key", "main", *[F.col(x).alias(f"{x}_a") for x in ("id", "c", "bits")])
+    outside = apart.join(main, "key").filter("c != main").select("key", "main", *[F.col(x).alias(f"{x}_a") for x in ("id", "c", "bits", "keys")])
     meet = (
         (F.col("key") == F.col("key_b"))
         & (F.col("c_a") != F.col("c"))
         & ((F.col("c") == F.col("main")) | (F.col("id_a") < F.col("id")))
         & (estimated_similarity(F.col("bits_a"), F.col("bits")) >= enough)
+        & (F.col("key") == F.array_intersect("keys_a", "keys")[0])  # each pair once, at its first common key
     )
     pairs = outside.join(apart.withColumnRenamed("key", "key_b"), meet).select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
     links = work.materialize(links.unionByName(_confirmed(pairs, sets, similarity.percent)), "links")

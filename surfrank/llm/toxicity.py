@@ -143,16 +143,19 @@ def _machine(good: pd.DataFrame, bad: list[str], limits: Training) -> np.ndarray
     picked = np.append(np.arange(min(len(good), half)), others)
 
     owner, code, weight = _word_features(names)
-    used, code = np.unique(code, return_inverse=True)
+    used = np.unique(code[np.isin(owner, picked)])  # subsequences of no landmark add nothing
+    at = np.minimum(np.searchsorted(used, code), len(used) - 1)
+    known = used[at] == code
+    owner, code, weight = owner[known], at[known], weight[known].astype(np.float32)
     order = np.argsort(owner, kind="stable")
     edges = np.searchsorted(owner[order], np.arange(len(names) + 1))
     own = [order[edges[i] : edges[i + 1]] for i in range(len(names))]
     marks = np.zeros((len(used), len(picked)), np.float32)
     for column, word in enumerate(picked):
         np.add.at(marks[:, column], code[own[word]], weight[own[word]])
-    kernel = np.array([weight[at].astype(np.float32) @ marks[code[at]] for at in own], dtype=float)
-    values, vectors = np.linalg.eigh(kernel[picked])
-    root = vectors / np.sqrt(np.maximum(values, 1e-2))  # Nyström map: kernel values to coordinates
+    kernel = np.array([weight[at] @ marks[code[at]] for at in own])
+    values, vectors = np.linalg.eigh(kernel[picked].astype(float))
+    root = (vectors / np.sqrt(np.maximum(values, 1e-2))).astype(np.float32)  # Nyström map: kernel values to coordinates
     plane = _squared_hinge(kernel @ root, y, cost, limits.ridge)
     weights = np.zeros(SLOTS, np.float32)
     weights[used] = marks @ (root @ plane)
@@ -196,9 +199,9 @@ class Training(NamedTuple):
 
     toxic_texts: int = 6_000
     clean_texts: int = 14_000
-    toxic_words: int = 3_000
-    clean_words: int = 20_000
-    landmarks: int = 600
+    toxic_words: int = 1_500
+    clean_words: int = 8_000
+    landmarks: int = 400
     ridge: float = 0.05
 
 

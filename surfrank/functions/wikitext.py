@@ -57,4 +57,4 @@ def link_target_keys(raw_targets: Column) -> Column:
 
 def is_blank_line(line: Column) -> Column:
     """True for an empty line or one made only of spaces and tabs."""
-    return line.rlike(r"^[ \t]*$")
+    return line.rlike(r"\A[ \t]*\z")

@@ -58,13 +58,11 @@ def random_walk_ranks(
     graph: RankGraph,
     walkers: int = 16,
     damping: float = 0.85,
-    max_steps: int = 60,
     seed: int = 17,
 ) -> tuple[DataFrame, int]:
     """(v, visits, rank) estimated from walks, and the number of steps taken.
 
-    Walks stop by themselves; ``max_steps`` only bounds the loop (after 60 steps at d = 0.85
-    a surfer is still walking with probability 6e-5).
+    The loop ends when no surfer is left; each step stops one in ``1 / (1 - damping)`` of them.
     """
     spark = graph.vertices.sparkSession
     nb = bucket_count(spark)
@@ -83,7 +81,7 @@ def random_walk_ranks(
     )
     visits = [surfers.groupBy("at").agg(F.count(F.lit(1)).alias("n"))]
     step = 0
-    while step < max_steps:
+    while True:
         step += 1
         here = surfers.join(info, surfers.at == info.v).select(
             "out_degree", "first_slot",

@@ -10,7 +10,7 @@ points AS (
     FROM m WHERE committed AND step IS NOT NULL GROUP BY run_name
 )
 SELECT r.run_name, p.snapshot, p.step,
-  CASE WHEN p.snapshot IS NOT NULL THEN (SELECT count(DISTINCT split_part(s.line, chr(9), 1)) FROM state_lines s
+  CASE WHEN p.snapshot IS NOT NULL THEN (SELECT count(*) FROM state_lines s
        WHERE s.run_name = p.run_name AND s.snapshot = p.snapshot) END AS n_lines,
   coalesce(p.cap, r.any_cap)::INTEGER AS cap, p.step >= coalesce(p.cap, r.any_cap) AS finished
 FROM (SELECT run_name, max(cap) AS any_cap FROM m GROUP BY run_name) r LEFT JOIN points p USING (run_name)

@@ -41,7 +41,7 @@ def latest_committed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     m = manifest(snaps)
     runs = m.groupBy("run_name").agg(F.max("cap").alias("any_cap"))
     points = resume_points(snaps)
-    sizes = resume_state(lines, snaps).groupBy("run_name", "snapshot").agg(F.count(F.lit(1)).alias("n_lines"))
+    sizes = lines.groupBy("run_name", "snapshot").agg(F.count(F.lit(1)).alias("n_lines"))  # repeated lines too
     return (
         runs.join(points, "run_name", "left")
         .join(sizes, ["run_name", "snapshot"], "left")

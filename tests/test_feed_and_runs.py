@@ -159,7 +159,7 @@ def test_saved_runs(spark, folder):
     for run in runs:
         if run in resume:
             step, snap, cap = resume[run]
-            assert latest[run] == (snap, step, len(set(lines[(run, snap)])), cap, step >= cap)
+            assert latest[run] == (snap, step, len(lines[(run, snap)]), cap, step >= cap)
         else:
             assert latest[run][:3] == (None, None, None)
     discard = {(r["run_name"], r["snapshot"]): (r["n_lines"], r["newer_than_committed"])

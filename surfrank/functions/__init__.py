@@ -8,6 +8,7 @@ from surfrank.functions.wikitext import (
     decode_entities,
     is_blank_line,
     link_target_keys,
+    plain_title,
     raw_link_targets,
     raw_title,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "java_double_text",
     "with_java_double_text",
     "link_target_keys",
+    "plain_title",
     "raw_link_targets",
     "raw_title",
     "utf16_key",

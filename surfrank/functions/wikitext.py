@@ -55,6 +55,11 @@ def link_target_keys(raw_targets: Column) -> Column:
     return F.transform(decoded, capitalize_leading_ascii)
 
 
+def plain_title(title: Column) -> Column:
+    """A title with underscores and runs of blanks as one blank, none at the ends, first letter capitalized."""
+    return capitalize_leading_ascii(F.btrim(F.regexp_replace(title, "[ _]+", " "), F.lit(" ")))
+
+
 def is_blank_line(line: Column) -> Column:
     """True for an empty line or one made only of spaces and tabs."""
     return line.rlike(r"\A[ \t]*\z")

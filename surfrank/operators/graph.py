@@ -42,6 +42,16 @@ def link_pairs_of(pages: DataFrame) -> DataFrame:
     )
 
 
+def links_per_target(link_pairs: DataFrame) -> DataFrame:
+    """dst, occurrences, linking_pages of every target, dead ones included.
+
+    Summed map-side before any join, so a hub target meets the titles as one row.
+    """
+    return link_pairs.groupBy("dst").agg(
+        F.sum("occurrences").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("linking_pages")
+    )
+
+
 def resolve_links(link_pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     """Keep pairs whose target is a vertex (left semi join on the exact title)."""
     return link_pairs.join(vertices.select(F.col("title").alias("dst")), "dst", "left_semi").select(
@@ -74,12 +84,10 @@ def out_degrees(graph: TitleGraph) -> DataFrame:
 
 def in_degrees(graph: TitleGraph) -> DataFrame:
     """title, in_degree (incoming edge occurrences), linking_pages (distinct sources)."""
-    inc = graph.edges.groupBy("dst").agg(
-        F.sum("occurrences").alias("in_degree"), F.count(F.lit(1)).alias("linking_pages")
-    )
+    inc = links_per_target(graph.link_pairs)
     return graph.vertices.join(inc, graph.vertices.title == inc.dst, "left").select(
         "title",
-        F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
+        F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("in_degree"),
         F.coalesce("linking_pages", F.lit(0)).cast("bigint").alias("linking_pages"),
     )
 

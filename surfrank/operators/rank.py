@@ -13,7 +13,7 @@ One step, for every vertex of an active graph with N pages and damping d:
     inbound(v) = sum over pairs u -> v of old(u) / out_degree(u) * occ
     D = sum of old(u) over vertices with out_degree 0
 
-Physical layout. Ranks and ordinary edges are written as tables hash-bucketed on the
+Physical layout. Joins are sort-merge joins, which can spill. Ranks and ordinary edges are written as tables hash-bucketed on the
 join key (g, v) and (g, src) with the same bucket count, so the edge-rank join needs no
 exchange and the only shuffle of a step is the contributions, combined map-side before
 it. Sources whose out-degree exceeds ``hot_degree`` would make one bucket huge; their
@@ -30,7 +30,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surfrank.session import Workspace, bucket_count
@@ -41,10 +41,6 @@ MAX_STEPS = 30
 # Hot sources: at most HOT_SOURCES_MAX vertices can have more than E / HOT_SOURCES_MAX edges.
 HOT_SOURCES_MAX = 10_000
 HOT_DEGREE_FLOOR = 100_000
-# Up to this many graphs per step report their scalars as observed metrics of the step write.
-OBSERVED_GROUPS_MAX = 64
-# Up to this many graphs carry their per-step constants as literals; more use a broadcast table.
-LITERAL_GROUPS_MAX = 64
 
 
 @dataclass
@@ -65,16 +61,6 @@ class RankOutcome:
     snapshots: list[tuple[int, DataFrame]] = field(default_factory=list)
 
 
-def _per_group(values: dict[Any, Any], g: Column) -> Column:
-    """A per-graph constant as a column: a literal for one graph, a map lookup for several."""
-    if len(values) == 1:
-        return F.lit(next(iter(values.values())))
-    pairs = []
-    for key, value in values.items():
-        pairs += [F.lit(key), F.lit(value)]
-    return F.element_at(F.create_map(*pairs), g)
-
-
 def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """(g, dst, share): rank / out_degree * occ sent along each pair (title-free join)."""
     r = ranks.select("g", F.col("v").alias("src"), "out_degree", "rank")
@@ -89,42 +75,30 @@ def inbound_mass(contribs: DataFrame) -> DataFrame:
 
 
 def step_ranks(ranks: DataFrame, inbound: DataFrame, runs: dict[Any, GroupRun], dangling: dict[Any, float],
-               active: list[Any], damping: float) -> DataFrame:
-    """Apply one update to the active graphs; inactive graphs keep their ranks.
+               damping: float) -> DataFrame:
+    """Apply one update to every graph in ``ranks``; adds prev_rank and inbound.
 
-    Per-graph constants are literals for a few graphs; for many they come from a table with
-    one row per graph, broadcast (its size is the number of graphs, known here).
+    The constants of a graph come from a table with one row per graph of ``dangling``, which
+    the caller holds in memory anyway.
     """
-    g = F.col("g")
-    inb = inbound.select("g", F.col("dst").alias("v"), "inbound").hint("shuffle_hash")
-    joined = ranks.join(inb, ["g", "v"], "left")
-    if len(runs) <= LITERAL_GROUPS_MAX:
-        base = _per_group({k: (1.0 - damping) / runs[k].n_pages for k in runs}, g)
-        spread = _per_group({k: dangling[k] / runs[k].n_pages for k in runs}, g)
-        is_active = F.lit(True) if len(active) == len(runs) else g.isin(list(active))
-    else:
-        live = set(active)
-        rows = [(k, (1.0 - damping) / r.n_pages, dangling[k] / r.n_pages, k in live) for k, r in runs.items()]
-        params = ranks.sparkSession.createDataFrame(rows, ["g", "_base", "_spread", "_active"])
-        joined = joined.join(F.broadcast(params), "g")
-        base, spread, is_active = F.col("_base"), F.col("_spread"), F.col("_active")
-    new_rank = base + F.lit(damping) * (F.coalesce(F.col("inbound"), F.lit(0.0)) + spread)
-    return joined.select(
+    inb = inbound.select("g", F.col("dst").alias("v"), "inbound").hint("merge")
+    rows = [(k, (1.0 - damping) / runs[k].n_pages, mass / runs[k].n_pages) for k, mass in dangling.items()]
+    constants = ranks.sparkSession.createDataFrame(rows, ["g", "_base", "_spread"])
+    received = F.coalesce(F.col("inbound"), F.lit(0.0))
+    return ranks.join(inb, ["g", "v"], "left").join(F.broadcast(constants), "g").select(
         "g",
         "v",
         "out_degree",
-        F.when(is_active, new_rank).otherwise(F.col("rank")).alias("rank"),
+        (F.col("_base") + F.lit(damping) * (received + F.col("_spread"))).alias("rank"),
         F.col("rank").alias("prev_rank"),
-        F.coalesce(F.col("inbound"), F.lit(0.0)).alias("inbound"),
+        received.alias("inbound"),
     )
 
 
-def _scalars(ranks: DataFrame, active: list[Any] | None, with_delta: bool) -> dict[Any, tuple[float, float]]:
-    """Per graph: (L1 change of the last step, dangling mass for the next step)."""
-    df = ranks if active is None else ranks.where(F.col("g").isin(list(active)))
-    delta = F.sum(F.abs(F.col("rank") - F.col("prev_rank"))) if with_delta else F.lit(0.0)
-    rows = df.groupBy("g").agg(
-        F.coalesce(delta, F.lit(0.0)).alias("delta"),
+def _step_scalars(ranks: DataFrame) -> dict[Any, tuple[float, float]]:
+    """Per graph of a written step: (L1 change, dangling mass for the next step)."""
+    rows = ranks.groupBy("g").agg(
+        F.sum(F.abs(F.col("rank") - F.col("prev_rank"))).alias("delta"),
         F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dmass"),
     ).collect()
     return {r["g"]: (float(r["delta"]), float(r["dmass"])) for r in rows}
@@ -146,8 +120,9 @@ def iterate_ranks(
 
     ``start`` holds (g, v, out_degree, rank) for every vertex; ``runs`` maps each graph to
     its page count, the step it starts after and its cap. ``tol=0`` runs exactly to the cap.
-    ``on_step(ranks, steps)`` is called after each step with the written rank table and the
-    step number each advanced graph reached, for example to save state snapshots.
+    ``on_step(ranks, steps, converged)`` is called after each step with the written rank table,
+    the step number each advanced graph reached and whether it settled, for example to save
+    state snapshots.
     """
     spark = start.sparkSession
     nb = bucket_count(spark, buckets)
@@ -170,7 +145,8 @@ def iterate_ranks(
     n_edges = sum(int(r["e"]) for r in summary)
     dangling = {k: 0.0 for k in runs}
     dangling.update({r["g"]: float(r["dmass"]) for r in summary if r["g"] in runs})
-    threshold = hot_degree if hot_degree is not None else max(HOT_DEGREE_FLOOR, n_edges // HOT_SOURCES_MAX)
+    # never below E / HOT_SOURCES_MAX, so the broadcasts of hot sources stay bounded
+    threshold = max(HOT_DEGREE_FLOOR if hot_degree is None else hot_degree, n_edges // HOT_SOURCES_MAX)
     e = edges.select("g", "src", "dst", "occ")
     hot_edges = None
     if any(int(r["top"]) > threshold for r in summary):
@@ -183,52 +159,42 @@ def iterate_ranks(
     norm_edges = ws.materialize_bucketed(e, "edges", ["g", "src"], nb)
 
     step = 0
-    previous_name = "ranks_start"
+    previous_name = None
+    columns = ["g", "v", "out_degree", "rank"]
+    finished = ranks.where(~F.col("g").isin(active)).select(*columns)
     while active:
         step += 1
-        live = ranks if len(active) == len(runs) else ranks.where(F.col("g").isin(list(active)))
-        live_edges = norm_edges if len(active) == len(runs) else norm_edges.where(F.col("g").isin(list(active)))
-        contribs = contributions(live_edges, live.hint("shuffle_hash"))
+        # graphs that are done leave the loop: their ranks stay in the table of their last step
+        live = ranks.where(F.col("g").isin(active))
+        contribs = contributions(norm_edges.where(F.col("g").isin(active)), live.hint("merge"))
         if hot_edges is not None:
             hot_ranks = live.where(F.col("out_degree") > threshold)
             contribs = contribs.unionByName(contributions(hot_edges, F.broadcast(hot_ranks)))
-        new = step_ranks(ranks, inbound_mass(contribs), runs, dangling, active, damping).drop("inbound")
+        masses = {k: dangling[k] for k in active}
+        new = step_ranks(live, inbound_mass(contribs), runs, masses, damping).drop("inbound")
         name = f"ranks_{step:04d}"
-        if len(active) <= OBSERVED_GROUPS_MAX:
-            # the write itself reports each active graph's L1 change and next dangling mass
-            obs = Observation(f"step_{ws.id}_{step}")
-            metrics = []
-            for i, k in enumerate(active):
-                mine = F.lit(True) if len(runs) == 1 else (F.col("g") == F.lit(k))
-                metrics.append(F.coalesce(F.sum(F.when(mine, F.abs(F.col("rank") - F.col("prev_rank")))),
-                                          F.lit(0.0)).alias(f"delta_{i}"))
-                metrics.append(F.coalesce(F.sum(F.when(mine & (F.col("out_degree") == 0), F.col("rank"))),
-                                          F.lit(0.0)).alias(f"dmass_{i}"))
-            new = new.observe(obs, *metrics)
-            ranks = ws.materialize_bucketed(new, name, ["g", "v"], nb, shuffle=False)
-            got = obs.get
-            scalars = {k: (float(got[f"delta_{i}"]), float(got[f"dmass_{i}"])) for i, k in enumerate(active)}
-        else:
-            ranks = ws.materialize_bucketed(new, name, ["g", "v"], nb, shuffle=False)
-            scalars = _scalars(ranks, active, with_delta=True)
+        ranks = ws.materialize_bucketed(new, name, ["g", "v"], nb, shuffle=False)
+        scalars = _step_scalars(ranks)
         still = []
         for k in active:
-            delta, next_mass = scalars.get(k, (0.0, 0.0))
+            delta, next_mass = scalars[k]
             last_step[k] += 1
-            done = delta < tol
-            trace.append(
-                {"g": k, "iteration": last_step[k], "l1_delta": delta, "dangling_mass": dangling[k], "converged": done}
-            )
+            converged[k] = delta < tol
+            trace.append({"g": k, "iteration": last_step[k], "l1_delta": delta, "dangling_mass": dangling[k],
+                          "converged": converged[k]})
             dangling[k] = next_mass
-            converged[k] = done
-            if not done and last_step[k] < runs[k].cap:
+            if not converged[k] and last_step[k] < runs[k].cap:
                 still.append(k)
         if on_step is not None:
-            on_step(ranks, {k: last_step[k] for k in active})
-        active = still
+            on_step(ranks, {k: last_step[k] for k in active}, {k: converged[k] for k in active})
+        done = [k for k in active if k not in set(still)]
+        if done:
+            finished = finished.unionByName(ranks.where(F.col("g").isin(done)).select(*columns))
         if keep_snapshots:
             snapshots.append((step, ranks))
-        elif previous_name != "ranks_start":
+        elif previous_name is not None:
             ws.forget(previous_name)
-        previous_name = name
-    return RankOutcome(ranks.select("g", "v", "out_degree", "rank"), trace, last_step, converged, snapshots)
+        # a table that holds the last ranks of a finished graph is kept
+        previous_name = None if done else name
+        active = still
+    return RankOutcome(finished, trace, last_step, converged, snapshots)

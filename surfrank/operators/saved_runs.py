@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surfrank.operators.rank import MAX_STEPS, GroupRun
-from surfrank.session import broadcast_if_small
 from surfrank.sources.state_text import parse_state_lines
 
 
@@ -52,13 +51,13 @@ def committed_state(state_lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     A committed snapshot holds each title once; a repeated copy of a line counts once.
     """
     ok = manifest(snapshots).where(F.col("committed")).select("run_name", "snapshot")
-    lines = state_lines.join(broadcast_if_small(ok), ["run_name", "snapshot"], "left_semi")
+    lines = state_lines.join(ok, ["run_name", "snapshot"], "left_semi")
     return parse_state_lines(lines).dropDuplicates(["run_name", "snapshot", "title"])
 
 
 def resume_state(state_lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Parsed lines of each run's resume snapshot, with its step and cap (one row per title)."""
-    points = broadcast_if_small(resume_points(snapshots))
+    points = resume_points(snapshots)
     lines = state_lines.join(points, ["run_name", "snapshot"])
     return parse_state_lines(lines).dropDuplicates(["run_name", "snapshot", "title"])
 

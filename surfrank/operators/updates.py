@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surfrank.functions import decode_entities, raw_title
+from surfrank.operators.extract import extract_titles
 
 
 def revisions(feed: DataFrame) -> DataFrame:
@@ -41,12 +41,15 @@ def undated_revisions(feed: DataFrame) -> DataFrame:
     return revisions(feed).where(F.col("event_ts").isNull())
 
 
-def dump_page_lines(dump: DataFrame) -> DataFrame:
-    """Distinct titled dump lines with their text: shard, byte_offset, title, line."""
-    return (
-        dump.select("shard", "byte_offset", decode_entities(raw_title(F.col("line"))).alias("title"), "line")
-        .where(F.col("title") != "")
-        .distinct()
+def surviving_lines(dump: DataFrame, edited: DataFrame) -> DataFrame:
+    """Dump lines whose title is not in ``edited`` (title): shard, byte_offset, title, line, rev_id, source.
+
+    Which positions survive is settled on narrow keys; the text then moves once, to its position.
+    """
+    survivors = extract_titles(dump).join(edited, "title", "left_anti")
+    lines = dump.select("shard", "byte_offset", "line").join(survivors, ["shard", "byte_offset"])
+    return lines.groupBy("shard", "byte_offset").agg(F.first("title").alias("title"), F.first("line").alias("line")).select(
+        "shard", "byte_offset", "title", "line", F.lit(None).cast("bigint").alias("rev_id"), F.lit("dump").alias("source")
     )
 
 
@@ -59,10 +62,7 @@ def apply_updates(dump: DataFrame, feed: DataFrame) -> DataFrame:
     position. Applying the same feed again gives the same rows.
     """
     winners = winning_revisions(feed)
-    pages = dump_page_lines(dump)
-    kept = pages.join(winners.select(F.col("page_title").alias("title")), "title", "left_anti").select(
-        "shard", "byte_offset", "title", "line", F.lit(None).cast("bigint").alias("rev_id"), F.lit("dump").alias("source")
-    )
+    kept = surviving_lines(dump, winners.select(F.col("page_title").alias("title")))
     upserts = winners.where(F.col("action") != "delete").select("rev_id", F.col("page_title").alias("title"))
     texts = feed.select("rev_id", "line").join(upserts.select("rev_id"), "rev_id", "left_semi").dropDuplicates(["rev_id"])
     added = upserts.join(texts, "rev_id").select(

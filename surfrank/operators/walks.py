@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from surfrank.operators.order import assign_positions
 from surfrank.operators.rankgraph import RankGraph
-from surfrank.session import Workspace, bucket_count, broadcast_if_small
+from surfrank.session import Workspace, bucket_count
 
 _LOCAL_BITS = 33
 
@@ -41,7 +41,7 @@ def occurrence_slots(ws: Workspace, edges: DataFrame, parts: int) -> tuple[DataF
     )
     totals = ordered.groupBy(part.alias("_part")).agg(F.sum("occ").alias("_n"))
     prior = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = broadcast_if_small(totals.select("_part", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_base")))
+    offsets = totals.select("_part", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_base"))
     placed = ws.materialize(
         local.join(offsets, "_part").select("src", "dst", "occ", (F.col("_base") + F.col("_before")).alias("first")),
         "walk_offsets",

@@ -161,7 +161,7 @@ def first_step_ranks(spark: SparkSession, data_dir: str, damping: float = 0.85)
     dmass = start.where(F.col("out_degree") == 0).count() * (1.0 / graph.n_vertices)
     inbound = inbound_mass(contributions(graph.edges, start))
     runs = {0: GroupRun(n_pages=graph.n_pages)}
-    new = step_ranks(start, inbound, runs, {0: dmass}, [0], damping)
+    new = step_ranks(start, inbound, runs, {0: dmass}, damping)
     names = graph.vertices.select("v", "title")
     return new.join(names, "v").select(
         "title", "inbound", "rank", (F.col("rank") - F.col("prev_rank")).alias("change")

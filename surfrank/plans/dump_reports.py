@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surfrank.functions import capitalize_leading_ascii, utf16_key
+from surfrank.functions import capitalize_leading_ascii, plain_title, utf16_key
 from surfrank.operators import extract, graph as g
 from surfrank.operators.order import top_rows
 from surfrank.plans.common import dump_graph, parsed_dump
@@ -37,7 +37,7 @@ def normalized_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertex_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct titles with the number of lines carrying each."""
-    return dump_graph(spark, data_dir).vertices
+    return g.vertices_of(extract.extract_titles(_dump(spark, data_dir)))
 
 
 def resolve_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,18 +131,31 @@ def shard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link targets that match no page, by link occurrences and distinct linking pages."""
     tg = dump_graph(spark, data_dir)
-    dead = tg.link_pairs.join(tg.vertices.select(F.col("title").alias("dst")), "dst", "left_anti")
-    return dead.groupBy(F.col("dst").alias("target")).agg(
-        F.sum("occurrences").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("linking_pages"),
+    titles = tg.vertices.select(F.col("title").alias("dst"))
+    return g.links_per_target(tg.link_pairs).join(titles, "dst", "left_anti").select(
+        F.col("dst").alias("target"), "occurrences", "linking_pages"
+    )
+
+
+def repairable_dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead link targets that differ from a page only in blanks, underscores or the first letter's case."""
+    tg = dump_graph(spark, data_dir)
+    titles = tg.vertices.select("title", plain_title(F.col("title")).alias("plain")).where(F.col("plain") != "")
+    counts = titles.groupBy("plain").agg(F.count(F.lit(1)).alias("candidates"))
+    dead = g.links_per_target(tg.link_pairs).join(titles.select(F.col("title").alias("dst")), "dst", "left_anti")
+    return (
+        dead.select(F.col("dst").alias("target"), "occurrences", plain_title(F.col("dst")).alias("plain"))
+        .join(counts, "plain")
+        .join(titles, "plain")
+        .select("target", "title", "occurrences", "candidates")
     )
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices no other title links to, with their self-link count."""
     tg = dump_graph(spark, data_dir)
-    linked = tg.edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("title")).distinct()
-    selfs = tg.edges.where(F.col("src") == F.col("dst")).select(
+    linked = tg.link_pairs.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("title")).distinct()
+    selfs = tg.link_pairs.where(F.col("src") == F.col("dst")).select(
         F.col("dst").alias("title"), F.col("occurrences").alias("self_links")
     )
     return (
@@ -165,7 +178,7 @@ def self_linking_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlinkable_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices starting with ASCII a-z, which no link can reach, and whether a capitalized twin exists."""
-    vertices = dump_graph(spark, data_dir).vertices.select("title")
+    vertices = extract.extract_titles(_dump(spark, data_dir)).select("title").distinct()
     lower = vertices.where(F.substring("title", 1, 1).between("a", "z")).withColumn(
         "twin", capitalize_leading_ascii(F.col("title"))
     )
@@ -179,9 +192,10 @@ def link_markup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link occurrences by closing markup and whether the target is a page."""
     links, titles = extract.link_matches(_dump(spark, data_dir))
     vertices = titles.select(F.col("title").alias("dst"), F.lit(True).alias("hit"))
-    resolved = links.join(vertices, "dst", "left").withColumn("resolved", F.coalesce("hit", F.lit(False)))
+    counted = links.groupBy("dst", "ending").agg(F.count(F.lit(1)).alias("n"))  # a hub joins as three rows at most
+    resolved = counted.join(vertices, "dst", "left").withColumn("resolved", F.coalesce("hit", F.lit(False)))
     return resolved.groupBy("ending", "resolved").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("dst").alias("distinct_targets")
+        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("distinct_targets")
     )
 
 

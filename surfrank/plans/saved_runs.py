@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surfrank.operators.order import assign_positions, rank_order
@@ -14,9 +16,9 @@ from surfrank.operators.saved_runs import (
     resume_state,
     saved_graphs,
 )
-from surfrank.session import Workspace, broadcast_if_small
-from surfrank.sources.ranking_text import format_ranking_lines
-from surfrank.sources.state_text import format_state_lines
+from surfrank.session import Workspace, path_exists
+from surfrank.sources.ranking_text import format_ranking_lines, write_ranking
+from surfrank.sources.state_text import parse_state_lines, write_state
 from surfrank.sources.tables import read_run_snapshots, read_state_lines
 
 
@@ -31,8 +33,11 @@ def read_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text lines that store committed state: run_name, snapshot, line."""
-    return format_state_lines(read_state_snapshot(spark, data_dir)).select("run_name", "snapshot", "line")
+    """Committed state written as one text folder per run and snapshot: its run_name, snapshot, line."""
+    path = f"{Workspace(spark, 'state_text').root}/state"
+    write_state(read_state_snapshot(spark, data_dir), path, partition_cols=["run_name", "snapshot"])
+    text = spark.read.schema("value string, run_name string, snapshot string").option("lineSep", "\n").text(path)
+    return text.select("run_name", "snapshot", F.col("value").alias("line"))
 
 
 def latest_committed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +67,7 @@ def discard_uncommitted_snapshots(spark: SparkSession, data_dir: str) -> DataFra
     m = manifest(snaps)
     top = m.where(F.col("committed")).groupBy("run_name").agg(F.max("step").alias("top_step"))
     partial = m.where(~F.col("committed"))
-    sizes = lines.join(broadcast_if_small(partial.select("run_name", "snapshot")), ["run_name", "snapshot"],
+    sizes = lines.join(partial.select("run_name", "snapshot"), ["run_name", "snapshot"],
                        "left_semi").groupBy("run_name", "snapshot").agg(F.count(F.lit(1)).alias("n_lines"))
     return (
         partial.join(sizes, ["run_name", "snapshot"], "left")
@@ -81,15 +86,12 @@ def state_rank_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """L1 distance between each run's last two committed snapshots."""
     lines, snaps = _inputs(spark, data_dir)
     m = manifest(snaps).where(F.col("committed") & F.col("step").isNotNull())
-    from pyspark.sql import Window
-
     w = Window.partitionBy("run_name").orderBy(F.col("step").desc())
     last_two = m.withColumn("k", F.row_number().over(w)).where(F.col("k") <= 2)
     pairs = last_two.groupBy("run_name").agg(
         F.max(F.when(F.col("k") == 2, F.col("snapshot"))).alias("from_snapshot"),
         F.max(F.when(F.col("k") == 1, F.col("snapshot"))).alias("to_snapshot"),
     ).where(F.col("from_snapshot").isNotNull())
-    pairs = broadcast_if_small(pairs)
     state = committed_state(lines, snaps)
     older = state.join(pairs, (state.run_name == pairs.run_name) & (state.snapshot == pairs.from_snapshot)).select(
         state.run_name, "title", F.col("rank").alias("r_old"))
@@ -129,23 +131,29 @@ def _iterate(spark, data_dir, **kw):
 
 
 def rank_state_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One update of every run from its resume point: new rank, step number and the run's L1 change."""
-    outcome = _iterate(spark, data_dir, steps=1, tol=-1.0)
-    info = [(g, outcome.last_step[g], _last_delta(outcome, g)) for g in outcome.last_step]
-    per_run = spark.createDataFrame(info, "g string, step int, l1_delta double")
-    return outcome.ranks.join(F.broadcast(per_run), "g").select(
-        F.col("g").alias("run_name"), F.col("v").alias("title"), "rank", "step", "l1_delta"
-    )
+    """One update of every run from its resume point, saved as its next committed snapshot."""
+    resumed = resume_runs(*_inputs(spark, data_dir), Workspace(spark, "state_step").root, steps=1)
+    return resumed.select("run_name", "title", "rank", F.col("last_step").alias("step"), "l1_delta")
 
 
 def resume_ranking_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run continued from its resume point to convergence or its cap."""
-    outcome = _iterate(spark, data_dir)
-    info = [(g, outcome.last_step[g], outcome.converged[g]) for g in outcome.last_step]
-    per_run = spark.createDataFrame(info, "g string, last_step int, converged boolean")
-    return outcome.ranks.join(F.broadcast(per_run), "g").select(
-        F.col("g").alias("run_name"), F.col("v").alias("title"), "rank", "last_step", "converged"
-    )
+    """Every run continued from its resume point to convergence or its cap, each step saved."""
+    return run_resume_job(spark, *_inputs(spark, data_dir), Workspace(spark, "resumed_runs").root)
+
+
+def resume_ranking_job_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What resuming the stopped runs wrote: the lines of each new snapshot and final ranking, parsed."""
+    root = Workspace(spark, "resumed_runs").root
+    run_resume_job(spark, *_inputs(spark, data_dir), root)
+    lines, _ = read_resumed(spark, root)
+    is_final = F.col("snapshot") == "final"
+    parsed = parse_state_lines(lines.withColumn("text", F.col("line")), "text")
+    finals = assign_positions(Workspace(spark, "final_lines"), parsed.where(is_final), rank_order(), ["run_name"],
+                              name="final_order")
+    steps = parsed.where(~is_final).withColumn("position", F.lit(None).cast("bigint"))
+    return steps.unionByName(finals).select(
+        "run_name", F.col("snapshot").alias("folder"), "line", "title", "rank",
+        F.when(~is_final, F.col("links")).alias("links"), "position")
 
 
 def rank_saved_graphs_from_scratch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,74 +166,99 @@ def rank_saved_graphs_from_scratch(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def _last_delta(outcome, g) -> float | None:
-    deltas = [t["l1_delta"] for t in outcome.trace if t["g"] == g]
-    return deltas[-1] if deltas else None
+RESUMED_MANIFEST = ("run_name string, snapshot string, committed boolean, written_at timestamp, max_iter int, "
+                    "step int, converged boolean, attempt string")
 
 
-def _own_state(spark: SparkSession, out_root: str) -> tuple[DataFrame, DataFrame] | None:
-    """State lines and manifest rows a previous resume job wrote below ``out_root``."""
-    from surfrank.session import path_exists
+def read_resumed(spark: SparkSession, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Committed lines (run_name, snapshot, line) and commit marks that resume jobs wrote below ``out_root``.
 
-    if not path_exists(spark, f"{out_root}/manifest"):
-        return None
-    manifest_rows = spark.read.parquet(f"{out_root}/manifest")
-    lines = spark.read.text(f"{out_root}/state").select("run_name", "snapshot", F.col("value").alias("line"))
-    return lines, manifest_rows
+    Each job start writes into an attempt folder of its own and a mark names its attempt, so
+    what a stopped job left half-written is never read. ``snapshot`` is ``iterNN`` or ``final``.
+    """
+    root = out_root.rstrip("/")
+    if not path_exists(spark, f"{root}/manifest"):
+        return (spark.createDataFrame([], "run_name string, snapshot string, line string"),
+                spark.createDataFrame([], RESUMED_MANIFEST))
+    marks = spark.read.schema(RESUMED_MANIFEST).parquet(f"{root}/manifest")
+    # a run whose cap was raised later has several final rankings; the last one counts
+    newest = marks.groupBy("run_name", "snapshot").agg(F.max(F.struct("step", "attempt")).alias("m")).select(
+        "run_name", "snapshot", "m.attempt")
+    text = spark.read.schema("value string, attempt string, run_name string, snapshot string").option("lineSep", "\n")
+    lines = text.text(f"{root}/runs").join(newest, ["run_name", "snapshot", "attempt"], "left_semi")
+    return lines.select("run_name", "snapshot", F.col("value").alias("line")), marks
+
+
+def resume_runs(state_lines: DataFrame, snapshots: DataFrame, out_root: str, steps: int | None = None) -> DataFrame:
+    """Continue every run and save each step: run_name, title, rank, last_step, converged, l1_delta.
+
+    With ``steps`` each run takes exactly that many updates; otherwise it stops once settled or
+    at its cap, and a run that had settled before takes none. A step's state is written first,
+    then its commit mark.
+    """
+    spark = state_lines.sparkSession
+    root = out_root.rstrip("/")
+    own_lines, marks = read_resumed(spark, root)
+    # a run's cap is a property of the run: take it from the input manifest only
+    caps = {r["run_name"]: r["cap"] for r in manifest(snapshots).groupBy("run_name").agg(F.max("cap").alias("cap")).collect()}
+    settled = {r["run_name"] for r in marks.where("converged").select("run_name").distinct().collect()}
+    # steps saved here replace input snapshots of the same name, such as one left uncommitted
+    own = marks.where("snapshot <> 'final'").select(*snapshots.columns)
+    names = own.select("run_name", "snapshot")
+    state = resume_state(
+        state_lines.join(names, ["run_name", "snapshot"], "left_anti").select("run_name", "snapshot", "line")
+        .unionByName(own_lines),
+        snapshots.join(names, ["run_name", "snapshot"], "left_anti").select(*snapshots.columns).unionByName(own))
+    ws = Workspace(spark, "resume")
+    state = ws.materialize(state, "resume_state")
+    graphs = saved_graphs(state, steps=steps)
+    if steps is None:
+        for name, run in graphs.runs.items():
+            run.cap = run.start_step if name in settled else caps.get(name, run.cap)
+    links = state.select("run_name", "title", "links")
+
+    def mark(rows: list[tuple]) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        done = [(name, snapshot, True, now, caps.get(name), step, conv, ws.id) for name, snapshot, step, conv in rows]
+        spark.createDataFrame(done, RESUMED_MANIFEST).coalesce(1).write.mode("append").parquet(f"{root}/manifest")
+
+    def save(ranks: DataFrame, reached: dict, converged: dict) -> None:
+        numbers = spark.createDataFrame([(k, f"iter{n:02d}") for k, n in reached.items()], "run_name string, snapshot string")
+        rows = ranks.select(F.col("g").alias("run_name"), F.col("v").alias("title"), "rank").join(
+            links, ["run_name", "title"]).join(F.broadcast(numbers), "run_name")
+        write_state(rows, f"{root}/runs/attempt={ws.id}", partition_cols=["run_name", "snapshot"], mode="append")
+        mark([(k, f"iter{n:02d}", n, converged[k]) for k, n in reached.items()])
+
+    outcome = iterate_ranks(ws, graphs.edges, graphs.start, graphs.runs, tol=TOLERANCE if steps is None else -1.0,
+                            on_step=save)
+    final = outcome.ranks.select(F.col("g").alias("run_name"), F.col("v").alias("title"), "rank")
+    if steps is None:
+        ranked = {(r["run_name"], r["step"]) for r in marks.where("snapshot = 'final'").select("run_name", "step").collect()}
+        due = [k for k, n in outcome.last_step.items() if (k, n) not in ranked]
+        if due:
+            ordered = assign_positions(ws, final.where(F.col("run_name").isin(due)), rank_order(), ["run_name"],
+                                       name="final_order").withColumn("snapshot", F.lit("final"))
+            write_ranking(ordered, f"{root}/runs/attempt={ws.id}", mode="append", group_cols=["run_name", "snapshot"])
+            mark([(k, "final", outcome.last_step[k], None) for k in due])
+    deltas = {t["g"]: t["l1_delta"] for t in outcome.trace}
+    info = [(k, n, outcome.converged[k], deltas.get(k)) for k, n in outcome.last_step.items()]
+    per_run = spark.createDataFrame(
+        [(k, n, conv or (steps is None and k in settled), d) for k, n, conv, d in info],
+        "run_name string, last_step int, converged boolean, l1_delta double")
+    return final.join(F.broadcast(per_run), "run_name").select(
+        "run_name", "title", "rank", "last_step", "converged", "l1_delta")
 
 
 def run_resume_job(spark: SparkSession, state_lines: DataFrame, snapshots: DataFrame, out_root: str) -> DataFrame:
-    """Resume stopped runs and write every new step as a committed snapshot, then each final ranking.
+    """Resume stopped runs, saving every new step and each final ranking below ``out_root``.
 
-    Writes ``out_root/state/run_name=R/snapshot=iterNN/`` (state text) and then appends the
-    snapshot's manifest row to ``out_root/manifest`` (the commit mark). Uncommitted input
-    snapshots are skipped. Running the job again after a stop reads its own committed
-    snapshots too and continues from the newest, so no committed step is repeated.
-    ``out_root/final/run_name=R/`` gets the ordered ``title TAB rank`` file of each run.
+    ``out_root/runs/attempt=A/run_name=R/snapshot=iterNN/`` holds state text and
+    ``snapshot=final/`` the ordered ``title TAB rank`` file; ``out_root/manifest`` holds the
+    commit marks. Started again after a stop, the job continues from its newest committed
+    snapshots, repeats no committed step and leaves finished runs alone.
     Returns run_name, title, rank, last_step, converged.
     """
-    import datetime as dt
-
-    from surfrank.sources.ranking_text import write_ranking
-    from surfrank.sources.state_text import write_state
-
-    root = out_root.rstrip("/")
-    # a run's cap is a property of the run: take it from the input manifest only
-    input_caps = {r["run_name"]: int(r["cap"]) for r in manifest(snapshots).groupBy("run_name")
-                  .agg(F.max("cap").alias("cap")).collect()}
-    own = _own_state(spark, root)
-    if own is not None:
-        state_lines = state_lines.unionByName(own[0])
-        snapshots = snapshots.unionByName(own[1].select(*snapshots.columns))
-    state = resume_state(state_lines, snapshots)
-    graphs = saved_graphs(state)
-    for k, run in graphs.runs.items():
-        run.cap = input_caps.get(k, run.cap)
-    ws = Workspace(spark, "resume_job")
-    links = ws.materialize(state.select(F.col("run_name").alias("g"), F.col("title").alias("v"), "links"), "links")
-    caps = {k: r.cap for k, r in graphs.runs.items()}
-
-    def save(ranks: DataFrame, steps: dict) -> None:
-        if not steps:
-            return
-        labels = F.create_map(*[x for k, s in steps.items() for x in (F.lit(k), F.lit(f"iter{s:02d}"))])
-        rows = ranks.where(F.col("g").isin(list(steps))).join(links, ["g", "v"]).select(
-            F.col("g").alias("run_name"), F.element_at(labels, F.col("g")).alias("snapshot"),
-            F.col("v").alias("title"), "rank", "links",
-        )
-        write_state(rows, f"{root}/state", partition_cols=["run_name", "snapshot"], mode="append")
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        marks = [(k, f"iter{s:02d}", True, now, caps[k]) for k, s in steps.items()]
-        spark.createDataFrame(marks, "run_name string, snapshot string, committed boolean, written_at timestamp, "
-                                     "max_iter int").coalesce(1).write.mode("append").parquet(f"{root}/manifest")
-
-    outcome = iterate_ranks(ws, graphs.edges, graphs.start, graphs.runs, on_step=save)
-    final = outcome.ranks.select(F.col("g").alias("run_name"), F.col("v").alias("title"), "rank")
-    ordered = assign_positions(ws, final, rank_order(), ["run_name"], name="resume_order")
-    write_ranking(ordered, f"{root}/final", single_file=True, mode="overwrite", group_cols=["run_name"])
-    info = [(g, outcome.last_step[g], outcome.converged[g]) for g in outcome.last_step]
-    per_run = spark.createDataFrame(info, "run_name string, last_step int, converged boolean")
-    return final.join(F.broadcast(per_run), "run_name").select("run_name", "title", "rank", "last_step", "converged")
+    return resume_runs(state_lines, snapshots, out_root).drop("l1_delta")
 
 
 def run_discard_job(spark: SparkSession, snapshots: DataFrame, manifest_out: str) -> DataFrame:
@@ -242,8 +275,6 @@ def run_discard_job(spark: SparkSession, snapshots: DataFrame, manifest_out: str
 def run_sort_job(spark: SparkSession, state_lines: DataFrame, snapshots: DataFrame, out_root: str,
                  single_file: bool = True) -> None:
     """Write ``out_root/run_name=R/`` with each run's resume-point ranks as ordered ranking text."""
-    from surfrank.sources.ranking_text import write_ranking
-
     state = resume_state(state_lines, snapshots).select("run_name", "title", "rank")
     ws = Workspace(spark, "sort_job")
     ordered = assign_positions(ws, state, rank_order(), ["run_name"], name="run_order")

@@ -1,4 +1,4 @@
-"""Session helpers: the shared scratch folder, materialization and size-checked broadcasts.
+"""Session helpers: the shared scratch folder and materialization.
 
 Iterative jobs cut their lineage by writing tables into a fresh folder below the
 cluster's checkpoint directory (``spark.checkpoint.dir`` or the directory set on the
@@ -11,10 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count we accept to broadcast when the bound is only known after counting.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -132,12 +128,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger tables keep a shuffle join.
-
-    Use it for tables whose size is not bounded by construction. The count is one cheap
-    job over an already small, usually materialized table.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -63,4 +63,4 @@ def write_state(state: DataFrame, path: str, partition_cols: list[str] | None =
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
     """Read a state folder written by ``write_state`` into title, rank, links."""
-    return parse_state_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+    return parse_state_lines(spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from surfrank.operators.updates import dump_page_lines
+from surfrank.operators.updates import surviving_lines
 from surfrank.streaming.common import batch_writer, read_batches, read_stream, schema_of
 
 FEED_SCHEMA = schema_of(
@@ -122,10 +122,7 @@ def current_winners(spark: SparkSession, out: str) -> DataFrame:
 def current_pages(spark: SparkSession, dump: DataFrame, out: str) -> DataFrame:
     """The page table now: dump lines of untouched titles plus the winners that are not deletes."""
     winners = current_winners(spark, out)
-    pages = dump_page_lines(dump)
-    kept = pages.join(winners.select(F.col("page_title").alias("title")), "title", "left_anti").select(
-        "shard", "byte_offset", "title", "line", F.lit(None).cast("bigint").alias("rev_id"), F.lit("dump").alias("source")
-    )
+    kept = surviving_lines(dump, winners.select(F.col("page_title").alias("title")))
     added = winners.where(F.col("action") != "delete").select(
         F.lit("feed").alias("shard"), F.col("rev_id").alias("byte_offset"), F.col("page_title").alias("title"),
         "line", "rev_id", F.lit("feed").alias("source"),

@@ -177,19 +177,6 @@ def test_saved_runs(spark, folder):
             assert float(ranking[(run, i)].split("\t")[1]) == rank
 
 
-def test_many_runs_use_a_parameter_table(spark, data_root, monkeypatch):
-    import surfrank.operators.rank as rank_mod
-
-    d = os.path.join(data_root, "sf0.01")
-    want = {(r["run_name"], r["title"]): r["rank"] for r in sr.resume_ranking_from_state(spark, d).collect()}
-    monkeypatch.setattr(rank_mod, "LITERAL_GROUPS_MAX", 0)
-    monkeypatch.setattr(rank_mod, "OBSERVED_GROUPS_MAX", 0)
-    got = {(r["run_name"], r["title"]): r["rank"] for r in sr.resume_ranking_from_state(spark, d).collect()}
-    assert got.keys() == want.keys()
-    for k in want:
-        assert got[k] == pytest.approx(want[k], rel=1e-12)
-
-
 def test_warm_start_needs_no_more_steps_than_a_cold_start(spark, data_root):
     from surfrank.plans.ranking_job import rank_dump
 

@@ -46,19 +46,57 @@ def test_resume_job_continues_after_a_stop(spark, scratch_dir, data_root):
     root = f"{scratch_dir}/resume"
     first = {r["run_name"]: r["last_step"] for r in sr.run_resume_job(spark, lines, early, root).collect()}
     assert first == {k: s + 2 for k, s in points.items()}
-    manifest = spark.read.parquet(f"{root}/manifest").count()
+    manifest = spark.read.parquet(f"{root}/manifest").where("snapshot <> 'final'").count()
     # restart with the real caps: continues from the committed steps, never repeats them
     full = snaps
     got = {(r["run_name"], r["title"]): (r["rank"], r["last_step"]) for r in sr.run_resume_job(spark, lines, full, root).collect()}
     for k, (rank, step) in want.items():
         assert got[k][1] == step
         assert got[k][0] == pytest.approx(rank, rel=1e-9)
-    marks = spark.read.parquet(f"{root}/manifest")
-    assert marks.count() == manifest + sum(want_step - points[run] - 2 for run, want_step in
-                                           {k[0]: v[1] for k, v in want.items()}.items())
+    marks = spark.read.parquet(f"{root}/manifest").where("snapshot <> 'final'")
+    last = {run: step for (run, _), (_, step) in want.items()}
+    assert marks.count() == manifest + sum(last[run] - points[run] - 2 for run in last)
     assert marks.groupBy("run_name", "snapshot").count().where("count > 1").count() == 0
-    finals = glob.glob(f"{root}/final/run_name=*/part-*")
-    assert len(finals) == len(points)
+
+
+def saved_run(spark, name):
+    """A made-up stopped run: three pages, one committed snapshot and one cut off."""
+    lines = [("iter02", "A\t0.5|B|C"), ("iter02", "B\t0.3|A"), ("iter02", "C\t0.2"), ("iter03", "A\t0.4|B")]
+    marks = [("iter02", True), ("iter03", False)]
+    return (spark.createDataFrame([(name, s, x) for s, x in lines], "run_name string, snapshot string, line string"),
+            spark.createDataFrame([(name, s, c, None, None) for s, c in marks],
+                                  "run_name string, snapshot string, committed boolean, written_at timestamp, max_iter int"))
+
+
+def test_resume_job_survives_a_stop_before_the_commit_mark(spark, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/resume"
+    lines, snaps = saved_run(spark, "0042")
+    whole = {r["title"]: r for r in sr.run_resume_job(spark, lines, snaps, f"{scratch_dir}/whole").collect()}
+    real, calls = sr.write_state, []
+
+    def stops_after_the_third_write(*args, **options):
+        real(*args, **options)
+        calls.append(1)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(sr, "write_state", stops_after_the_third_write)
+    with pytest.raises(KeyboardInterrupt):
+        sr.run_resume_job(spark, lines, snaps, root)
+    monkeypatch.setattr(sr, "write_state", real)
+    got = {r["title"]: r for r in sr.run_resume_job(spark, lines, snaps, root).collect()}
+    assert {t: (r["run_name"], r["last_step"], r["converged"]) for t, r in got.items()} == {
+        t: ("0042", r["last_step"], True) for t, r in whole.items()}
+    assert all(got[t]["rank"] == pytest.approx(whole[t]["rank"], rel=1e-12) for t in whole)
+    saved, marks = sr.read_resumed(spark, root)
+    sizes = {r["snapshot"]: r["count"] for r in saved.groupBy("snapshot").count().collect()}
+    last = got["A"]["last_step"]
+    assert sizes == {**{f"iter{i:02d}": 3 for i in range(3, last + 1)}, "final": 3}
+    # a finished run is left alone when the job starts again
+    n_marks = marks.count()
+    again = sr.run_resume_job(spark, lines, snaps, root).collect()
+    assert {(r["last_step"], r["converged"]) for r in again} == {(last, True)}
+    assert sr.read_resumed(spark, root)[1].count() == n_marks
 
 
 def test_sort_and_id_jobs_write_tables(spark, scratch_dir, data_root):

@@ -54,22 +54,22 @@ def test_tab_in_title_ranks_but_cannot_be_written(spark):
         format_ranking_lines(result.ranking()).collect()
 
 
-def test_each_step_reads_a_written_table(spark, capsys):
-    result = rank_dump(spark, dump_of(spark, random_pages(7)), max_iter=3, tol=0.0)
-    graph = result.graph
-    ws = Workspace(spark, "plan_shape")
+def test_a_step_shuffles_only_its_contributions(spark, capsys):
     plans = []
 
-    def record(ranks, steps):
-        ranks.explain()
-        plans.append(capsys.readouterr().out)
+    class Recording(Workspace):
+        def materialize_bucketed(self, df, name, *args, **options):
+            if name.startswith("ranks_0"):
+                df.explain()
+                plans.append(capsys.readouterr().out)
+            return super().materialize_bucketed(df, name, *args, **options)
 
-    iterate_ranks(ws, graph.edges, graph.start, {0: GroupRun(graph.n_pages, 0, 4)}, tol=0.0, on_step=record)
-    assert len(plans) == 4
+    graph = rank_dump(spark, dump_of(spark, random_pages(7)), max_iter=1).graph
+    iterate_ranks(Recording(spark, "plan_shape"), graph.edges, graph.start, {0: GroupRun(graph.n_pages, 0, 3)}, tol=0.0)
+    assert len(plans) == 3
     for text in plans:
-        assert "Join" not in text and "Exchange" not in text
-        assert "Python" not in text
-        assert "Scan parquet" in text
+        assert text.count("Exchange hashpartitioning") == 1
+        assert text.count("SortMergeJoin") == 2 and "Python" not in text
 
 
 def test_random_walks_approximate_the_ranking(spark):

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from surfrank.functions import utf16_key
 from surfrank.operators import updates as u
-from surfrank.operators.extract import extract_titles
+from surfrank.operators.extract import extract_titles, titled_pages
+from surfrank.operators.graph import build_title_graph
 from surfrank.operators.order import top_rows
+from surfrank.plans.common import dump_graph
 from surfrank.plans.ranking_job import rank_dump
-from surfrank.session import path_exists
+from surfrank.session import Workspace, path_exists
 from surfrank.sources.tables import read_dump_lines, read_page_updates
 
 
@@ -20,9 +22,10 @@ def latest_revision_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_page_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump after the feed's winning revisions replaced or deleted their titles."""
-    merged = u.apply_updates(read_dump_lines(spark, data_dir), read_page_updates(spark, data_dir))
-    return merged.select("title", "line", "rev_id", "source")
+    """The dump after the feed's winning revisions replaced or deleted their titles, written as a new version."""
+    out = f"{Workspace(spark, 'page_updates').root}/merged"
+    run_feed_merge(spark, read_dump_lines(spark, data_dir), read_page_updates(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/pages").select("title", "line", "rev_id", "source")
 
 
 def deleted_titles_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +93,16 @@ def warm_start_rerank_after_updates(spark: SparkSession, data_dir: str) -> DataF
     return result.ranking().select("title", "rank", "position", F.lit(result.steps).cast("int").alias("steps"))
 
 
+def link_changes_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link pairs whose number of edges the feed changes: src, dst, occurrences_before, occurrences_after."""
+    pages = Workspace(spark, "link_changes").materialize(titled_pages(_merged_dump(spark, data_dir)), "merged_pages")
+    before = dump_graph(spark, data_dir).edges.select("src", "dst", F.col("occurrences").alias("b"), F.lit(0).alias("a"))
+    after = build_title_graph(None, pages).edges.select("src", "dst", F.lit(0).alias("b"), F.col("occurrences").alias("a"))
+    return before.unionByName(after).groupBy("src", "dst").agg(
+        F.sum("b").cast("bigint").alias("occurrences_before"), F.sum("a").cast("bigint").alias("occurrences_after")
+    ).where("occurrences_before <> occurrences_after")
+
+
 def run_feed_merge(spark: SparkSession, dump: DataFrame, feed: DataFrame, out_dir: str, overwrite: bool = False) -> None:
     """Write the merged dump as a new table version, plus the set-aside undated revisions.
 

@@ -21,6 +21,9 @@ from surfrank.sources.ranking_text import format_ranking_lines, write_ranking
 from surfrank.sources.state_text import parse_state_lines, write_state
 from surfrank.sources.tables import read_run_snapshots, read_state_lines
 
+# A title, a tab and a decimal rank, then the first link or the line's end.
+READABLE_STATE_LINE = r"\A[^\t]*\t[0-9]+(\.[0-9]*)?(E-?[0-9]+)?(\||\z)"
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_state_lines(spark, data_dir), read_run_snapshots(spark, data_dir)
@@ -61,6 +64,24 @@ def latest_committed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_saved_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage per saved snapshot: unreadable and repeated lines, links to missing pages, total rank."""
+    lines, snaps = _inputs(spark, data_dir)
+    key = ["run_name", "snapshot"]
+    readable = F.coalesce(F.col("line").rlike(READABLE_STATE_LINE), F.lit(False))
+    sizes = lines.groupBy(*key).agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(~readable).alias("unreadable_lines"))
+    state = parse_state_lines(lines.where(readable))
+    titles = state.groupBy(*key, "title").agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("rank"))
+    totals = titles.groupBy(*key).agg(F.sum(F.col("n") - 1).alias("repeated_lines"), F.sum("rank").alias("total_rank"))
+    targets = state.select(*key, F.explode("links").alias("title")).groupBy(*key, "title").agg(F.count(F.lit(1)).alias("n"))
+    missing = targets.join(titles, [*key, "title"], "left_anti").groupBy(*key).agg(F.sum("n").alias("missing_targets"))
+    found = manifest(snaps).select(*key, "committed").join(sizes, key, "full_outer")
+    counts = ["n_lines", "unreadable_lines", "repeated_lines", "missing_targets"]
+    return found.join(totals, key, "left").join(missing, key, "left").select(
+        *key, "committed", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.coalesce("total_rank", F.lit(0.0)).alias("total_rank"))
+
+
 def discard_uncommitted_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncommitted snapshots: line count and whether they are newer than every committed one."""
     lines, snaps = _inputs(spark, data_dir)

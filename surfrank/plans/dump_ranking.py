@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surfrank.operators import graph as g
 from surfrank.operators.extract import titled_pages
 from surfrank.operators.order import assign_positions, rank_order, top_rows
 from surfrank.operators.rank import GroupRun, contributions, inbound_mass, step_ranks
 from surfrank.operators.rankgraph import build_rank_graph, id_adjacency
 from surfrank.plans.common import dump_graph
-from surfrank.plans.ranking_job import rank_dump
+from surfrank.plans.ranking_job import rank_dump, run_parse_job, run_ranking_job
 from surfrank.session import Workspace
 from surfrank.sources.tables import read_dump_lines
 
@@ -27,8 +26,9 @@ def _ranking(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def rank_wiki_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final rank and position of every vertex (d = 0.85, stop below 0.001 or at 30 steps)."""
-    return _ranking(spark, data_dir)
+    """Final rank and position of every vertex (d = 0.85, stop below 0.001 or at 30 steps), written as text too."""
+    out = f"{Workspace(spark, 'dump_ranking').root}/result"
+    return run_ranking_job(spark, read_dump_lines(spark, data_dir), out).ranking().select("title", "rank", "position")
 
 
 def rank_fixed_steps(spark: SparkSession, data_dir: str, steps: int = 5) -> DataFrame:
@@ -133,11 +133,9 @@ def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dump_to_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Initial state: title, rank 1 / V, sorted edge targets (the iter00 snapshot)."""
-    tg = dump_graph(spark, data_dir)
-    adj = g.adjacency(tg)
-    n = tg.vertices.count()
-    return adj.select("title", F.lit(1.0 / n if n else 0.0).alias("rank"), "links")
+    """Start state written as text: title, rank 1 / V, sorted edge targets (the iter00 snapshot)."""
+    out = f"{Workspace(spark, 'start_state').root}/result"
+    return run_parse_job(spark, read_dump_lines(spark, data_dir), out)
 
 
 def first_step_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

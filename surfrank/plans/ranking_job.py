@@ -20,6 +20,7 @@ from surfrank.operators.order import assign_positions, rank_order
 from surfrank.operators.rank import DAMPING, MAX_STEPS, TOLERANCE, GroupRun, RankOutcome, iterate_ranks
 from surfrank.operators.rankgraph import RankGraph, build_rank_graph, id_adjacency
 from surfrank.session import Workspace, path_exists
+from surfrank.sources.state_text import read_state, write_state
 
 TRACE_SCHEMA = "iteration int, l1_delta double, dangling_mass double, converged boolean"
 
@@ -30,6 +31,7 @@ class DumpRanking:
     outcome: RankOutcome
     ranks: DataFrame  # title, v, out_degree, rank
     workspace: Workspace
+    ordered: DataFrame | None = None  # the ranking with positions, once it was asked for
 
     @property
     def steps(self) -> int:
@@ -41,7 +43,10 @@ class DumpRanking:
 
     def ranking(self) -> DataFrame:
         """title, rank, position: rank descending, then title by UTF-16 code units."""
-        return assign_positions(self.workspace, self.ranks.select("title", "rank"), rank_order(), name="final_order")
+        if self.ordered is None:
+            self.ordered = assign_positions(
+                self.workspace, self.ranks.select("title", "rank"), rank_order(), name="final_order")
+        return self.ordered
 
     def snapshots(self) -> DataFrame:
         """snapshot, title, rank, links for the start and every step (needs keep_snapshots)."""
@@ -120,7 +125,7 @@ def run_ranking_job(
     max_iter: int = MAX_STEPS,
     snapshots: bool = False,
     overwrite: bool = False,
-    single_file: bool = True,
+    single_file: bool = False,
     strict: bool = False,
     **options: Any,
 ) -> DumpRanking:
@@ -128,7 +133,8 @@ def run_ranking_job(
 
     The result folder must not exist unless ``overwrite`` is set. Untitled lines go to
     ``untitled/`` as Parquet; with ``strict`` the job fails instead when there are any.
-    ``summary.json`` reports page, vertex and dangling counts and the steps done.
+    ``summary/`` reports page, vertex and dangling counts and the steps done. ``final/`` holds
+    part files whose names sort in rank order, or one file with ``single_file``.
     """
     from surfrank.sources.state_text import format_state_lines
     from surfrank.sources.ranking_text import write_ranking
@@ -154,6 +160,19 @@ def run_ranking_job(
     return result
 
 
+def run_parse_job(spark: SparkSession, dump: DataFrame, result_dir: str) -> DataFrame:
+    """Only the first part of the job: write the start state ``iter00/`` and ``summary/``; return the state read back."""
+    root = result_dir.rstrip("/")
+    graph = build_rank_graph(Workspace(spark, "parse"), titled_pages(dump))
+    state = graph.start.select("v", "rank", "out_degree").join(graph.vertices.select("v", "title"), "v").join(
+        id_adjacency(graph), "v")
+    write_state(state.select("title", "rank", "links"), f"{root}/iter00")
+    summary = json.dumps({"n_pages": graph.n_pages, "n_vertices": graph.n_vertices,
+                          "n_dangling": graph.start.where("out_degree = 0").count()})
+    spark.createDataFrame([(summary,)], "value string").coalesce(1).write.text(f"{root}/summary")
+    return read_state(spark, f"{root}/iter00")
+
+
 def run_page_id_job(spark: SparkSession, dump: DataFrame, path: str) -> DataFrame:
     """Write the title-to-id table (title, page_id) of a dump for reuse; return it as read back."""
     ws = Workspace(spark, "page_ids")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surfrank.plans import saved_runs as sr
-from surfrank.plans.ranking_job import run_ranking_job
+from surfrank.plans.ranking_job import run_parse_job, run_ranking_job
 from surfrank.sources.state_text import read_state
 from tests.test_ranking import SIX_PAGE_DUMP, dump_of
 
@@ -17,7 +17,7 @@ from tests.test_ranking import SIX_PAGE_DUMP, dump_of
 def test_ranking_job_writes_result_folders(spark, scratch_dir):
     root = f"{scratch_dir}/result"
     lines = SIX_PAGE_DUMP + ["", "<mediawiki>"]
-    result = run_ranking_job(spark, dump_of(spark, lines), root, snapshots=True)
+    result = run_ranking_job(spark, dump_of(spark, lines), root, snapshots=True, single_file=True)
     files = sorted(glob.glob(f"{root}/final/part-*"))
     assert len(files) == 1
     text = open(files[0], encoding="utf-8").read().splitlines()
@@ -59,6 +59,14 @@ def test_resume_job_continues_after_a_stop(spark, scratch_dir, data_root):
     assert marks.groupBy("run_name", "snapshot").count().where("count > 1").count() == 0
 
 
+def test_parse_job_writes_the_start_state(spark, scratch_dir):
+    state = {r["title"]: (r["rank"], r["links"]) for r in
+             run_parse_job(spark, dump_of(spark, SIX_PAGE_DUMP), f"{scratch_dir}/parsed").collect()}
+    assert len(state) == 6 and state["A"] == (1 / 6, ["B", "B", "C"]) and state["D"] == (1 / 6, [])
+    summary = spark.read.json(f"{scratch_dir}/parsed/summary").first()
+    assert (summary["n_pages"], summary["n_dangling"]) == (6, sum(not links for _, links in state.values()))
+
+
 def saved_run(spark, name):
     """A made-up stopped run: three pages, one committed snapshot and one cut off."""
     lines = [("iter02", "A\t0.5|B|C"), ("iter02", "B\t0.3|A"), ("iter02", "C\t0.2"), ("iter03", "A\t0.4|B")]

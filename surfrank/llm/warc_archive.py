@@ -106,7 +106,7 @@ def write_archive(captures: DataFrame, path: str, captured_at: str = "1970-01-01
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every record: record_id, record_type, refers_to, header, and payload (null for revisits).
+    """Every record: record_id, record_type, refers_to, digest, header, and payload (null for revisits).
 
     Only responses meet the payloads, so each payload is read once. A payload that doesn't
     match its digest stops the job.
@@ -119,7 +119,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         .alias("payload"),
     )
     full = records.filter("record_type = 'response'").join(payloads, "digest")
-    return full.unionByName(records.filter("record_type = 'revisit'"), allowMissingColumns=True).drop("digest")
+    return full.unionByName(records.filter("record_type = 'revisit'"), allowMissingColumns=True)
 
 
 def payload_facts(archive: DataFrame) -> DataFrame:
@@ -129,9 +129,9 @@ def payload_facts(archive: DataFrame) -> DataFrame:
     """
     facts = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": sha1_base32(F.col("payload"))}
     stored = archive.filter("record_type = 'response'").withColumns(facts).drop("payload")
-    known = stored.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest", F.regexp_extract("header", "sha1:(\\w+)", 1).alias("sha1"))
-    revisits = archive.filter("record_type = 'revisit'").drop("payload").withColumn("sha1", F.regexp_extract("header", "sha1:(\\w+)", 1))
-    return stored.unionByName(revisits.join(known.distinct(), ["refers_to", "sha1"]).drop("sha1"))
+    known = stored.select(F.col("record_id").alias("refers_to"), "digest", "payload_bytes", "payload_digest").distinct()
+    revisits = archive.filter("record_type = 'revisit'").drop("payload")
+    return stored.unionByName(revisits.join(known, ["refers_to", "digest"])).drop("digest")
 
 
 def write_warc_files(archive: DataFrame, path: str) -> None:

@@ -65,6 +65,13 @@ def test_archive_round_trip(spark, scratch_dir):
     assert found == {k: (p or b"") if facts[k]["record_type"] == "response" else b"" for k, _, p in rows}
 
 
+def test_addresses_that_hold_a_digest(spark, scratch_dir):
+    rows = [(1, "http://a", b"x"), (2, "http://a?xt=urn:sha1:ABC", b"x"), (3, "http://a?xt=urn:sha1:DEF", b"x"), (4, "http://b?xt=urn:sha1:ABC", b"y"), (5, "http://b", b"y")]
+    warc_archive.write_archive(spark.createDataFrame(rows, "record_id long, target_uri string, payload binary"), f"{scratch_dir}/a")
+    facts = warc_archive.payload_facts(warc_archive.read_archive(spark, f"{scratch_dir}/a"))
+    assert sorted((r["record_id"], r["refers_to"]) for r in facts.collect()) == [(1, 3), (2, 3), (3, None), (4, 5), (5, None)]
+
+
 def test_passages_with_replaced_words(spark):
     item = "the quick brown fox jumps over a lazy dog while seven old wizards brew green tea in silence".split()
     replaced = ["new" if i % 5 == 4 else w for i, w in enumerate(item)]

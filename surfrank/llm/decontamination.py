@@ -2,7 +2,8 @@
 
 Spaced seeds hash only some of the words in a window: a fixed mask leaves positions out, so
 a replaced word there does not matter. Windows of documents and of benchmark items with the
-same hash are hits. Around each hit, both texts are laid side by side and equal words counted.
+same hash are hits. Around each hit, both texts are laid side by side, and the stretch with the
+most equal words counts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ MASKS = ("111101111", "11011011011")
 
 
 class Overlap(NamedTuple):
-    """A hit counts if enough words agree within ``reach`` words on both sides of it."""
+    """A hit counts if enough words agree in a stretch over it, up to ``reach`` words to both sides."""
 
     reach: int = 8
     min_percent: int = 80
@@ -64,6 +65,22 @@ def _seeds(texts: DataFrame, reach: int, wanted: Callable[[Column], Column] | No
     return hits.select("id", "hit.seed", "hit.start", _around(F.col("words"), F.col("hit.start"), reach).alias("around"))
 
 
+def _most_equal(equal: Column, hit: Column, percent: int) -> Column:
+    """Most equal words in any stretch over position ``hit`` in which ``percent`` of the words agree."""
+    counts = F.aggregate(equal, F.array(F.lit(0)), lambda seen, same: F.concat(seen, F.array(F.element_at(seen, -1) + same.cast("int"))))
+
+    def best(upto: Column) -> Column:
+        def between(first: Column, end: Column) -> Column:
+            n = F.get(upto, end) - F.get(upto, first)
+            return F.when(100 * n >= percent * (end - first), n)
+
+        ends = F.sequence(hit + 1, F.size(upto) - 1)
+        return F.array_max(F.transform(F.sequence(F.lit(0), hit), lambda first: F.array_max(F.transform(ends, lambda end: between(first, end)))))
+
+    # A lambda's argument is computed once, a column once for each mention.
+    return F.get(F.transform(F.array(counts), best), 0)
+
+
 def find_overlaps(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -74,7 +91,7 @@ def find_overlaps(
 ) -> DataFrame:
     """Returns (doc_id, item_id, matched_words, start_word) for each document that holds a passage of an item.
 
-    ``matched_words`` is the best count around one hit; ``start_word`` is its first hit. An
+    ``matched_words`` is the best count in one stretch; ``start_word`` is its first hit. An
     item with fewer words than ``min_words`` or than a mask is not searched for. Whole texts
     are compared; null texts hold nothing.
     """
@@ -85,13 +102,11 @@ def find_overlaps(
 
     both = hits.join(items, "seed").withColumn("before", F.least("around.before", "other.before"))
     side = lambda name: F.slice(F.col(f"{name}.words"), F.col(f"{name}.before") - F.col("before") + 1, F.size(f"{name}.words"))
-    both = both.select("id", "item", "start", side("around").alias("a"), side("other").alias("b"))
-    both = both.withColumn("length", F.least(F.size("a"), F.size("b")))
+    both = both.select("id", "item", "start", "before", side("around").alias("a"), side("other").alias("b"))
     equal = F.zip_with("a", "b", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    both = both.withColumn("matched", F.size(F.filter(equal, lambda same: same)))
-    enough = (F.col("matched") >= limits.min_words) & (100 * F.col("matched") >= limits.min_percent * F.col("length"))
+    both = both.withColumn("matched", _most_equal(equal, F.col("before"), limits.min_percent))
     return (
-        both.filter(enough)
+        both.filter(F.col("matched") >= limits.min_words)
         .groupBy(F.col("id").alias(doc_id), F.col("item").alias(item_id))
         .agg(F.max("matched").alias("matched_words"), F.min("start").alias("start_word"))
     )

@@ -93,6 +93,16 @@ def test_passages_with_replaced_words(spark):
     assert find_overlaps(df, bench.limit(0)).count() == 0
 
 
+def test_passages_from_inside_an_item(spark):
+    item, other = [f"i{i}" for i in range(60)], [f"w{i}" for i in range(60)]
+    cuts = [(start, size) for start in (0, 1, 16, 38) for size in range(11, 23)] + [(60 - size, size) for size in range(11, 23)]
+    documents = [(k, " ".join(other[:30] + item[start : start + size] + other[30:])) for k, (start, size) in enumerate(cuts)]
+    df = spark.createDataFrame(documents, "doc_id long, text string")
+    found = {r["doc_id"]: r["matched_words"] for r in find_overlaps(df, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()}
+    assert set(found) == {k for k, (_, size) in enumerate(cuts) if size >= 12}
+    assert all(found[k] >= min(cuts[k][1], 19) for k in found)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), ("a", "b", None, "c")[0 if i % 3 else i % 4]) for i in range(3000)] + [(-1, None, "a")]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")

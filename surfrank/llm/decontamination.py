@@ -3,12 +3,12 @@
 Spaced seeds hash only some of the words in a window: a fixed mask leaves positions out, so
 a replaced word there does not matter. Windows of documents and of benchmark items with the
 same hash are hits. Around each hit, both texts are laid side by side, and the stretch with the
-most equal words counts.
+most equal words counts. Items too short for that are searched for whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,10 +39,16 @@ def _seed(words: Column, start: Column, mask: str) -> Column:
     return F.xxhash64(F.lit(mask), *[F.get(words, start + i) for i, used in enumerate(mask) if used == "1"])
 
 
-def _starts(words: Column, mask: str) -> Column:
-    """Where the mask fits."""
-    last = F.size(words) - len(mask)
-    return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+def _whole(words: Column) -> Column:
+    """Hash of all words of a short item."""
+    return F.xxhash64(F.size(words), words)
+
+
+def _windows(words: Column, length: int, seed: Callable[[Column], Column]) -> Column:
+    """Start and seed of every window of ``length`` words."""
+    last = F.size(words) - length
+    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(i.alias("start"), seed(i).alias("seed")))
 
 
 def _around(words: Column, start: Column, reach: int) -> Column:
@@ -52,17 +58,18 @@ def _around(words: Column, start: Column, reach: int) -> Column:
     return F.struct(before.alias("before"), F.slice(words, start - before + 1, F.lit(length)).alias("words"))
 
 
-def _seeds(texts: DataFrame, reach: int, wanted: Callable[[Column], Column] | None = None) -> DataFrame:
-    """One row for each seed of ``texts`` (id, words), or for those that may be ``wanted``."""
+def _seeds(texts: DataFrame, reach: int, lengths: Iterable[int] = (), wanted: Callable[[Column], Column] | None = None) -> DataFrame:
+    """One row for each seed of ``texts`` (id, words), or for those that may be ``wanted``.
 
-    def seeds(mask: str) -> Column:
-        words, starts = F.col("words"), _starts(F.col("words"), mask)
-        if wanted:
-            starts = F.filter(starts, lambda i: wanted(_seed(words, i, mask)))
-        return F.transform(starts, lambda i: F.struct(i.alias("start"), _seed(words, i, mask).alias("seed")))
-
-    hits = texts.select("id", "words", F.explode(F.concat(*map(seeds, MASKS))).alias("hit"))
-    return hits.select("id", "hit.seed", "hit.start", _around(F.col("words"), F.col("hit.start"), reach).alias("around"))
+    Besides the masks' seeds, these are hashes of all windows of the given ``lengths``.
+    """
+    words = F.col("words")
+    found = [_windows(words, len(mask), lambda i, mask=mask: _seed(words, i, mask)) for mask in MASKS]
+    found += [_windows(words, n, lambda i, n=n: _whole(F.slice(words, i + 1, F.lit(n)))) for n in lengths]
+    if wanted:
+        found = [F.filter(windows, lambda w: wanted(w["seed"])) for windows in found]
+    hits = texts.select("id", "words", F.explode(F.concat(*found)).alias("hit"))
+    return hits.select("id", "hit.seed", "hit.start", _around(words, F.col("hit.start"), reach).alias("around"))
 
 
 def _most_equal(equal: Column, hit: Column, percent: int) -> Column:
@@ -92,21 +99,26 @@ def find_overlaps(
     """Returns (doc_id, item_id, matched_words, start_word) for each document that holds a passage of an item.
 
     ``matched_words`` is the best count in one stretch; ``start_word`` is its first hit. An
-    item with fewer words than ``min_words`` or than a mask is not searched for. Whole texts
-    are compared; null texts hold nothing.
+    item with fewer words than ``min_words`` or than any mask is found where all its words stand in
+    a row, even if it is a single common word. Whole texts are compared; null texts hold nothing.
     """
-    items = benchmark.select(F.col(item_id).alias("id"), _words(F.col(text)).alias("words")).distinct()
-    items = _seeds(items, limits.reach).select(F.col("id").alias("item"), "seed", F.col("around").alias("other"))
+    items = benchmark.select(F.col(item_id).alias("id"), _words(F.col(text)).alias("words")).filter(F.size("words") > 0).distinct()
+    is_short = F.size("words") < max(limits.min_words, min(map(len, MASKS)))
+    short = items.filter(is_short).withColumn("n", F.size("words"))
+    lengths = sorted(r["n"] for r in short.select("n").distinct().collect())
+    short = short.select("id", _whole(F.col("words")).alias("seed"), _around(F.col("words"), F.lit(0), limits.reach).alias("around"), "n")
+    items = _seeds(items.filter(~is_short), limits.reach).drop("start").withColumn("n", F.lit(None).cast("int")).unionByName(short)
+    items = items.select(F.col("id").alias("item"), "seed", F.col("around").alias("other"), F.col("n").alias("whole"))
     texts = documents.select(F.col(doc_id).alias("id"), _words(F.col(text)).alias("words"))
-    hits = _seeds(texts, limits.reach, membership(items, "seed"))
+    hits = _seeds(texts, limits.reach, lengths, membership(items, "seed"))
 
     both = hits.join(items, "seed").withColumn("before", F.least("around.before", "other.before"))
     side = lambda name: F.slice(F.col(f"{name}.words"), F.col(f"{name}.before") - F.col("before") + 1, F.size(f"{name}.words"))
-    both = both.select("id", "item", "start", "before", side("around").alias("a"), side("other").alias("b"))
+    both = both.select("id", "item", "start", "before", "whole", side("around").alias("a"), side("other").alias("b"))
     equal = F.zip_with("a", "b", lambda a, b: F.coalesce(a == b, F.lit(False)))
     both = both.withColumn("matched", _most_equal(equal, F.col("before"), limits.min_percent))
     return (
-        both.filter(F.col("matched") >= limits.min_words)
+        both.filter(F.col("matched") >= F.coalesce("whole", F.lit(limits.min_words)))
         .groupBy(F.col("id").alias(doc_id), F.col("item").alias(item_id))
         .agg(F.max("matched").alias("matched_words"), F.min("start").alias("start_word"))
     )

@@ -103,6 +103,17 @@ def test_passages_from_inside_an_item(spark):
     assert all(found[k] >= min(cuts[k][1], 19) for k in found)
 
 
+def test_short_items_are_found_whole(spark):
+    words = [f"i{i}" for i in range(11)]
+    items = [(n, " ".join(words[:n])) for n in (1, 2, 5, 8, 9, 10, 11)] + [(20, "..."), (21, ""), (22, "i3 I4, i5"), (23, "i3 i5")]
+    documents = [(0, "a b c " + " ".join(words) + " d"), (1, " ".join(words[:10])), (2, "i0 i1 x i3 i4 i5"), (3, "i1 i0"), (4, "i00"), (5, None)]
+    df = spark.createDataFrame(documents, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["matched_words"], r["start_word"]) for r in find_overlaps(df, bench).collect()}
+    expected = {(0, n): (n, 3) for n in (1, 2, 5, 8, 9, 10, 11)} | {(1, n): (n, 0) for n in (1, 2, 5, 8, 9, 10)} | {(2, 1): (1, 0), (2, 2): (2, 0), (3, 1): (1, 1)}
+    assert found == expected | {(0, 22): (3, 6), (1, 22): (3, 3), (2, 22): (3, 3)}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 7 + 1), ("a", "b", None, "c")[0 if i % 3 else i % 4]) for i in range(3000)] + [(-1, None, "a")]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 from surfrank.llm.hash_filter import membership
 
 # 1: the word counts; 0: it is ignored. The first mask finds passages with every fifth word
-# replaced, the second one those with two of three words left in a row.
-MASKS = ("111101111", "11011011011")
+# replaced, the second one those with every third, the last one those with every fourth.
+MASKS = ("111101111", "11011011011", "11101110111")
 
 
 class Overlap(NamedTuple):
-    """A hit counts if enough words agree in a stretch over it, up to ``reach`` words to both sides."""
+    """A hit counts if enough words agree in a stretch over it, up to ``reach`` words to both sides.
+
+    From ``loose_words`` equal words on, ``loose_percent`` is enough: so many do not agree by chance.
+    """
 
     reach: int = 8
     min_percent: int = 80
     min_words: int = 12
+    loose_percent: int = 66
+    loose_words: int = 18
 
 
 def _words(text: Column) -> Column:
@@ -72,13 +77,14 @@ def _seeds(texts: DataFrame, reach: int, lengths: Iterable[int] = (), wanted: Ca
     return hits.select("id", "hit.seed", "hit.start", _around(words, F.col("hit.start"), reach).alias("around"))
 
 
-def _most_equal(equal: Column, hit: Column, percent: int) -> Column:
-    """Most equal words in any stretch over position ``hit`` in which ``percent`` of the words agree."""
+def _most_equal(equal: Column, hit: Column, limits: Overlap) -> Column:
+    """Most equal words in any stretch over position ``hit`` in which a large enough share of the words agrees."""
     counts = F.aggregate(equal, F.array(F.lit(0)), lambda seen, same: F.concat(seen, F.array(F.element_at(seen, -1) + same.cast("int"))))
 
     def best(upto: Column) -> Column:
         def between(first: Column, end: Column) -> Column:
             n = F.get(upto, end) - F.get(upto, first)
+            percent = F.when(n >= limits.loose_words, limits.loose_percent).otherwise(limits.min_percent)
             return F.when(100 * n >= percent * (end - first), n)
 
         ends = F.sequence(hit + 1, F.size(upto) - 1)
@@ -116,7 +122,7 @@ def find_overlaps(
     side = lambda name: F.slice(F.col(f"{name}.words"), F.col(f"{name}.before") - F.col("before") + 1, F.size(f"{name}.words"))
     both = both.select("id", "item", "start", "before", "whole", side("around").alias("a"), side("other").alias("b"))
     equal = F.zip_with("a", "b", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    both = both.withColumn("matched", _most_equal(equal, F.col("before"), limits.min_percent))
+    both = both.withColumn("matched", _most_equal(equal, F.col("before"), limits))
     return (
         both.filter(F.col("matched") >= F.coalesce("whole", F.lit(limits.min_words)))
         .groupBy(F.col("id").alias(doc_id), F.col("item").alias(item_id))

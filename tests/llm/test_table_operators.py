@@ -103,6 +103,15 @@ def test_passages_from_inside_an_item(spark):
     assert all(found[k] >= min(cuts[k][1], 19) for k in found)
 
 
+def test_long_passages_with_many_words_replaced(spark):
+    item = [f"i{i}" for i in range(60)]
+    documents = [(10 * k + at, " ".join("new" if i % k == at else w for i, w in enumerate(item))) for k in (2, 3, 4, 5) for at in range(k)]
+    documents += [(100, " ".join(w for i in range(0, 60, 10) for w in [*item[i : i + 5], *["new"] * 5])), (101, " ".join(item[:11] + ["new"] * 49))]
+    df = spark.createDataFrame(documents, "doc_id long, text string")
+    found = find_overlaps(df, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == [30, 31, 32, 40, 41, 42, 43, 50, 51, 52, 53, 54]
+
+
 def test_short_items_are_found_whole(spark):
     words = [f"i{i}" for i in range(11)]
     items = [(n, " ".join(words[:n])) for n in (1, 2, 5, 8, 9, 10, 11)] + [(20, "..."), (21, ""), (22, "i3 I4, i5"), (23, "i3 i5")]

@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surfrank.llm import language_divergence, near_duplicates, sharding, source_mixing, toxicity, url_filter, warc_archive
+from surfrank.llm import language_divergence, language_id, near_duplicates, sharding, source_mixing, toxicity, url_filter, warc_archive
 from surfrank.llm.decontamination import find_overlaps
+from surfrank.llm.lexical_search import search
+from surfrank.llm.source_divergence import source_divergence
 from surfrank.llm.token_counts import with_token_counts
 from surfrank.llm.url_examples import labelled_urls
 from surfrank.session import Workspace, checkpoint_root
@@ -106,3 +108,22 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
         sharding.rendezvous_shard(key, [1.0] * (SHARDS + 1)).alias("grown_shard"),
     )
     return sharding.with_slots(documents).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source is from the other sources, and the words that stand out."""
+    return source_divergence(_read(spark, data_dir, "documents", "text", "lang", "source"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document. One in three ids is held out of training, to measure accuracy on."""
+    documents = _read(spark, data_dir, "documents", "doc_id", "text", "lang")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
+    samples = language_id.fit_languages(documents.filter(~held_out))
+    named = language_id.with_language(documents.drop("lang"), samples).withColumn("held_out", held_out)
+    return named.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(_read(spark, data_dir, "documents", "doc_id", "text"), _read(spark, data_dir, "benchmark", "item_id", "text"))

@@ -7,6 +7,7 @@ Spark ML stages in the JVM.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surfrank.session import checkpoint_root
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = 1 << 13
 
@@ -68,14 +71,20 @@ def _features(df: DataFrame, host: str, path: str) -> DataFrame:
 
 
 def fit_url_model(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fits the model on rows of ``url`` and ``label`` (1: block). Rows with a null are left out."""
+    """Fits the model on rows of ``url`` and ``label`` (1: block). Rows with a null are left out.
+
+    A freshly fitted model holds its training summary, and with it the session, which cannot be sent
+    to tasks. So the model is saved below the checkpoint folder and read back without it.
+    """
     rows = labelled.dropna(subset=["url", "label"]).select(
         url_host(F.col("url")).alias("_host"), url_path(F.col("url")).alias("_path"), F.col("label").cast("double").alias("_label")
     )
     learner = LogisticRegression(
         featuresCol="_features", labelCol="_label", regParam=0.02, maxIter=40, standardization=False
     )
-    return learner.fit(_features(rows.coalesce(1), "_host", "_path").select("_features", "_label"))
+    path = f"{checkpoint_root(labelled.sparkSession).rstrip('/')}/url-model-{uuid.uuid4().hex}"
+    learner.fit(_features(rows.coalesce(1), "_host", "_path").select("_features", "_label")).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge_urls(

@@ -62,8 +62,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "quality")
     measured = work.materialize(language_divergence.measure(documents).drop("text"), "measured")
     judged = language_divergence.judge(measured, language_divergence.language_references(measured))
-    figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *figures, "base_failed", "kept", "language", "class_distance", "word_distance")
+    return judged.select("doc_id", *language_divergence.FIGURES, "base_failed", "kept", "language", "class_distance", "word_distance")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

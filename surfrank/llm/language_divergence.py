@@ -43,7 +43,8 @@ CLASS_OF[:0x80, -1] = 1  # any other character
 for column, members in enumerate(CLASSES.values()):
     CLASS_OF[list(members)] = np.eye(len(CLASSES) + 1, dtype=np.int64)[column]
 
-FIGURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+HISTOGRAMS = ["class_histogram", "word_histogram"]
 
 
 class Limits(NamedTuple):
@@ -94,20 +95,23 @@ COMMON_BYTES = [word.encode() for word in WORDS]
 
 
 def _figures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "classes", "common"]
     for texts in batches:
-        yield pd.DataFrame(list(map(text_figures, texts)), columns=names)
+        yield pd.DataFrame(list(map(text_figures, texts)), columns=[*FIGURES, *HISTOGRAMS])
 
 
 def measure(documents: DataFrame, text: str = "text", limits: Limits = Limits()) -> DataFrame:
-    """Adds the figures, both histograms and ``base_failed`` to every row; a null text is empty."""
+    """Adds FIGURES, HISTOGRAMS and ``base_failed`` to every row, replacing columns of these names.
+
+    A null text is empty.
+    """
     failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
-    figures = F.pandas_udf(_figures, f"{FIGURES}, classes array<long>, common array<long>")
+    types = [*[f"{name} long" for name in FIGURES], *[f"{name} array<long>" for name in HISTOGRAMS]]
+    figures = F.pandas_udf(_figures, ", ".join(types))
     return (
         documents.withColumn("_figures", figures(F.col(text)))
-        .select(*[c for c in documents.columns if c not in FIGURES], "_figures.*")
+        .select(*[F.col(f"`{c}`") for c in documents.columns if c not in {*FIGURES, *HISTOGRAMS}], "_figures.*")
         .withColumn("base_failed", failed)
     )
 
@@ -119,13 +123,14 @@ def language_references(measured: DataFrame, lang: str = "lang") -> dict[str, tu
     without documents has no reference.
     """
     sums = lambda name, n: F.array(*[F.sum(F.col(name)[i]) for i in range(n)]).alias(name)
+    classes, words = HISTOGRAMS
     rows = (
         measured.filter(F.col(lang).isin(*COMMON_WORDS) & ~F.col("base_failed"))
         .groupBy(lang)
-        .agg(sums("classes", len(CLASSES) + 1), sums("common", len(WORDS) + 1))
+        .agg(sums(classes, len(CLASSES) + 1), sums(words, len(WORDS) + 1))
         .collect()
     )
-    return {r[lang]: (np.array(r["classes"], float), np.array(r["common"], float)) for r in rows}
+    return {r[lang]: (np.array(r[classes], float), np.array(r[words], float)) for r in rows}
 
 
 def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -163,7 +168,7 @@ def judge(measured: DataFrame, references: dict, limits: Limits = Limits()) -> D
         )
 
     if languages:
-        found = measured.withColumn("_nearest", nearest("classes", "common")).select(*measured.columns, "_nearest.*")
+        found = measured.withColumn("_nearest", nearest(*HISTOGRAMS)).select("*", "_nearest.*").drop("_nearest")
     else:
         found = measured.select("*", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("class_distance"), F.lit(0.0).alias("word_distance"))
     near = (F.col("class_distance") <= limits.max_class_distance) & (

@@ -19,6 +19,8 @@ from surfrank.llm.hash_filter import membership
 # 1: the word counts; 0: it is ignored. The first mask finds passages with every fifth word
 # replaced, the second one those with every third, the last one those with every fourth.
 MASKS = ("111101111", "11011011011", "11101110111")
+# Long texts are searched in blocks of so many words, which bounds what a row holds.
+BLOCK = 4096
 
 
 class Overlap(NamedTuple):
@@ -49,11 +51,9 @@ def _whole(words: Column) -> Column:
     return F.xxhash64(F.size(words), words)
 
 
-def _windows(words: Column, length: int, seed: Callable[[Column], Column]) -> Column:
-    """Start and seed of every window of ``length`` words."""
-    last = F.size(words) - length
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("start"), seed(i).alias("seed")))
+def _windows(starts: Column, last: Column, seed: Callable[[Column], Column]) -> Column:
+    """Start and seed of every window at ``starts``, up to ``last``."""
+    return F.transform(F.filter(starts, lambda i: i <= last), lambda i: F.struct(i.alias("start"), seed(i).alias("seed")))
 
 
 def _around(words: Column, start: Column, reach: int) -> Column:
@@ -63,18 +63,52 @@ def _around(words: Column, start: Column, reach: int) -> Column:
     return F.struct(before.alias("before"), F.slice(words, start - before + 1, F.lit(length)).alias("words"))
 
 
-def _seeds(texts: DataFrame, reach: int, lengths: Iterable[int] = (), wanted: Callable[[Column], Column] | None = None) -> DataFrame:
-    """One row for each seed of ``texts`` (id, words), or for those that may be ``wanted``.
+def _blocks(texts: DataFrame, reach: int) -> DataFrame:
+    """Cuts ``words`` into blocks of bounded size, each with the words around it that its hits need.
 
-    Besides the masks' seeds, these are hashes of all windows of the given ``lengths``.
+    Windows that start at ``first`` or up to BLOCK - 1 words later belong to the block; ``offset`` is
+    the place of its first word in the text.
     """
     words = F.col("words")
-    found = [_windows(words, len(mask), lambda i, mask=mask: _seed(words, i, mask)) for mask in MASKS]
-    found += [_windows(words, n, lambda i, n=n: _whole(F.slice(words, i + 1, F.lit(n)))) for n in lengths]
-    if wanted:
-        found = [F.filter(windows, lambda w: wanted(w["seed"])) for windows in found]
-    hits = texts.select("id", "words", F.explode(F.concat(*found)).alias("hit"))
-    return hits.select("id", "hit.seed", "hit.start", _around(words, F.col("hit.start"), reach).alias("around"))
+
+    def block(start: Column) -> Column:
+        offset = F.greatest(start - reach, F.lit(0))
+        length = start - offset + BLOCK + max(map(len, MASKS)) + reach
+        return F.struct(offset.alias("offset"), (start - offset).alias("first"), F.slice(words, offset + 1, length).alias("words"))
+
+    cut = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(BLOCK)), block)
+    return texts.select("id", F.explode(cut).alias("block")).select("id", "block.*")
+
+
+def _pairs(words: Column) -> Column:
+    """Hash of every word with the next one, in order."""
+    return F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.hash(a, b).cast("long"))
+
+
+def _seeds(
+    texts: DataFrame,
+    reach: int,
+    lengths: Iterable[int] = (),
+    together: Callable[[Column], Column] = lambda pair: F.lit(True),
+    wanted: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """One row for each seed of ``texts`` (id, words), or for those that may be ``wanted``.
+
+    Besides the masks' seeds, these are hashes of all windows of the given ``lengths``. Every mask
+    counts its first two words, so windows are hashed only where these may stand ``together``.
+    """
+    words, blocks = F.col("words"), _blocks(texts, reach)
+    own = lambda i: (i >= F.col("first")) & (i < F.col("first") + BLOCK)
+    blocks = blocks.withColumn("starts", F.array_compact(F.transform(_pairs(words), lambda pair, i: F.when(together(pair) & own(i), i))))
+    seeds = [(len(mask), lambda i, mask=mask: _seed(words, i, mask)) for mask in MASKS]
+    seeds += [(n, lambda i, n=n: _whole(F.slice(words, i + 1, F.lit(n)))) for n in lengths if n > 1]
+    found = [_windows(F.col("starts"), F.size(words) - n, seed) for n, seed in seeds]
+    if 1 in lengths:  # a single word has no next one to be tested with
+        every = F.array_compact(F.transform(words, lambda _, i: F.when(own(i), i)))
+        found.append(_windows(every, F.size(words) - 1, lambda i: _whole(F.slice(words, i + 1, F.lit(1)))))
+    found = F.concat(*found)
+    hits = blocks.select("id", "offset", "words", F.explode(F.filter(found, lambda w: wanted(w["seed"])) if wanted else found).alias("hit"))
+    return hits.select("id", "hit.seed", (F.col("offset") + F.col("hit.start")).alias("start"), _around(words, F.col("hit.start"), reach).alias("around"))
 
 
 def _most_equal(equal: Column, hit: Column, limits: Overlap) -> Column:
@@ -110,13 +144,14 @@ def find_overlaps(
     """
     items = benchmark.select(F.col(item_id).alias("id"), _words(F.col(text)).alias("words")).filter(F.size("words") > 0).distinct()
     is_short = F.size("words") < max(limits.min_words, min(map(len, MASKS)))
+    together = membership(items.select(F.explode(_pairs(F.col("words"))).alias("pair")), "pair", probes=1)
     short = items.filter(is_short).withColumn("n", F.size("words"))
     lengths = sorted(r["n"] for r in short.select("n").distinct().collect())
     short = short.select("id", _whole(F.col("words")).alias("seed"), _around(F.col("words"), F.lit(0), limits.reach).alias("around"), "n")
     items = _seeds(items.filter(~is_short), limits.reach).drop("start").withColumn("n", F.lit(None).cast("int")).unionByName(short)
     items = items.select(F.col("id").alias("item"), "seed", F.col("around").alias("other"), F.col("n").alias("whole"))
     texts = documents.select(F.col(doc_id).alias("id"), _words(F.col(text)).alias("words"))
-    hits = _seeds(texts, limits.reach, lengths, membership(items, "seed"))
+    hits = _seeds(texts, limits.reach, lengths, together, membership(items, "seed"))
 
     both = hits.join(items, "seed").withColumn("before", F.least("around.before", "other.before"))
     side = lambda name: F.slice(F.col(f"{name}.words"), F.col(f"{name}.before") - F.col("before") + 1, F.size(f"{name}.words"))

@@ -1,6 +1,6 @@
 """A fixed-size membership filter over 64-bit hashes, used inside column expressions.
 
-The filter is a Bloom filter of 2^20 bits with two probes. It is built by one aggregation,
+The filter is a Bloom filter of 2^20 bits with two probes, or with one where speed matters more. It is built by one aggregation,
 reaches the driver as at most 16,384 numbers whatever the input holds, and travels in the
 plan as a constant. It only saves work: rows it lets through are always joined exactly, so
 an overfull filter costs time and never a row.
@@ -9,6 +9,8 @@ an overfull filter costs time and never a row.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +18,20 @@ from pyspark.sql import functions as F
 WORDS = 1 << 14
 
 
-def _probes(h: Column) -> list[tuple[Column, Column]]:
-    """Word index and bit of both probes, taken from separate bits of the hash."""
+def _probes(h: Column, probes: int) -> list[tuple[Column, Column]]:
+    """Word index and bit of each probe, taken from separate bits of the hash."""
     return [
         (
             F.shiftright(h, shift).bitwiseAND(F.lit(WORDS - 1)).cast("int"),
             F.shiftright(h, shift + 14).bitwiseAND(F.lit(63)).cast("int"),
         )
-        for shift in (0, 24)
+        for shift in (0, 24)[:probes]
     ]
 
 
-def membership(hashes: DataFrame, column: str) -> Callable[[Column], Column]:
+def membership(hashes: DataFrame, column: str, probes: int = 2) -> Callable[[Column], Column]:
     """Returns a predicate that is true for every hash in ``hashes[column]`` and few others."""
-    probe = F.explode(F.array(*[F.struct(w.alias("w"), b.alias("b")) for w, b in _probes(F.col(column))]))
+    probe = F.explode(F.array(*[F.struct(w.alias("w"), b.alias("b")) for w, b in _probes(F.col(column), probes)]))
     bits = (
         hashes.select(probe.alias("p"))
         .groupBy("p.w")
@@ -39,7 +41,6 @@ def membership(hashes: DataFrame, column: str) -> Callable[[Column], Column]:
     table = F.split(F.lit(",".join(str(words.get(i, 0)) for i in range(WORDS))), ",").cast("array<bigint>")
 
     def maybe_in(h: Column) -> Column:
-        (w1, b1), (w2, b2) = _probes(h)
-        return (F.getbit(F.element_at(table, w1 + 1), b1) == 1) & (F.getbit(F.element_at(table, w2 + 1), b2) == 1)
+        return reduce(and_, [F.getbit(F.element_at(table, w + 1), b) == 1 for w, b in _probes(h, probes)])
 
     return maybe_in

@@ -8,6 +8,7 @@ tables in ``data_dir``. Between stages, documents are written to shared storage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surfrank.llm.decontamination import drop_contaminated
 from surfrank.llm.near_duplicates import drop_near_duplicates
@@ -23,7 +24,9 @@ SHARDS = 40
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes the documents that a model trained on the labelled ones calls toxic."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic")
-    return with_toxicity(docs, fit_toxicity(docs, labels)).filter("predicted = 0").select(*docs.columns)
+    # The scores stand beside the document's own columns, which may have the same names.
+    kept = docs.select(F.struct("*").alias("document"), "text")
+    return with_toxicity(kept, fit_toxicity(docs, labels)).filter("predicted = 0").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ One step, for every vertex of an active graph with N pages and damping d:
     inbound(v) = sum over pairs u -> v of old(u) / out_degree(u) * occ
     D = sum of old(u) over vertices with out_degree 0
 
+Where ranks also hold ``weight`` (its sum is 1 in each graph), the surfer restarts at ``v`` with that
+probability instead of anywhere: ``weight`` takes the place of 1 / N.
+
 Physical layout. Joins are sort-merge joins, which can spill. Ranks and ordinary edges are written as tables hash-bucketed on the
 join key (g, v) and (g, src) with the same bucket count, so the edge-rank join needs no
 exchange and the only shuffle of a step is the contributions, combined map-side before
@@ -82,16 +85,20 @@ def step_ranks(ranks: DataFrame, inbound: DataFrame, runs: dict[Any, GroupRun],
     the caller holds in memory anyway.
     """
     inb = inbound.select("g", F.col("dst").alias("v"), "inbound").hint("merge")
-    rows = [(k, (1.0 - damping) / runs[k].n_pages, mass / runs[k].n_pages) for k, mass in dangling.items()]
+    weighted = ["weight"] if "weight" in ranks.columns else []
+    pages = {k: 1 if weighted else runs[k].n_pages for k in dangling}
+    rows = [(k, (1.0 - damping) / pages[k], mass / pages[k]) for k, mass in dangling.items()]
     constants = ranks.sparkSession.createDataFrame(rows, ["g", "_base", "_spread"])
     received = F.coalesce(F.col("inbound"), F.lit(0.0))
+    restart = F.col("weight") if weighted else F.lit(1.0)
     return ranks.join(inb, ["g", "v"], "left").join(F.broadcast(constants), "g").select(
         "g",
         "v",
         "out_degree",
-        (F.col("_base") + F.lit(damping) * (received + F.col("_spread"))).alias("rank"),
+        (F.col("_base") * restart + F.lit(damping) * (received + F.col("_spread") * restart)).alias("rank"),
         F.col("rank").alias("prev_rank"),
         received.alias("inbound"),
+        *weighted,
     )
 
 
@@ -118,7 +125,8 @@ def iterate_ranks(
 ) -> RankOutcome:
     """Iterate every graph until its L1 change drops below ``tol`` or it reaches its cap.
 
-    ``start`` holds (g, v, out_degree, rank) for every vertex; ``runs`` maps each graph to
+    ``start`` holds (g, v, out_degree, rank) for every vertex, and ``weight`` where the surfer
+    restarts at chosen vertices; ``runs`` maps each graph to
     its page count, the step it starts after and its cap. ``tol=0`` runs exactly to the cap.
     ``on_step(ranks, steps, converged)`` is called after each step with the written rank table,
     the step number each advanced graph reached and whether it settled, for example to save
@@ -127,7 +135,8 @@ def iterate_ranks(
     spark = start.sparkSession
     nb = bucket_count(spark, buckets)
     runs = {k: r for k, r in runs.items() if r.n_pages > 0}
-    ranks = ws.materialize_bucketed(start.select("g", "v", "out_degree", "rank"), "ranks_start", ["g", "v"], nb)
+    columns = ["g", "v", "out_degree", "rank", *(["weight"] if "weight" in start.columns else [])]
+    ranks = ws.materialize_bucketed(start.select(*columns), "ranks_start", ["g", "v"], nb)
     snapshots = [(0, ranks)] if keep_snapshots else []
     last_step = {k: r.start_step for k, r in runs.items()}
     converged = {k: False for k in runs}

@@ -9,11 +9,15 @@ for the winning revisions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surfrank.functions import decode_entities, link_target_keys, raw_link_targets, raw_title
 from surfrank.operators.extract import extract_titles
 
+WEEK = 7 * 86_400
+FIRST_MONDAY = 4 * 86_400  # 5 January 1970, in seconds since the epoch
+
 
 def revisions(feed: DataFrame) -> DataFrame:
     """One row per rev_id, all columns (copies are identical rows, so a distinct drops them)."""
@@ -70,3 +74,28 @@ def apply_updates(dump: DataFrame, feed: DataFrame) -> DataFrame:
         F.lit("feed").alias("source"),
     )
     return kept.unionByName(added)
+
+
+def arrival_week(feed: DataFrame) -> F.Column:
+    """Number of the week, Monday to Sunday in UTC, in which a revision landed."""
+    return F.floor((F.unix_micros("arrival_ts") / 1_000_000 - FIRST_MONDAY) / WEEK)
+
+
+def weekly_changes(feed: DataFrame) -> DataFrame:
+    """Titles whose winning revision changed in a week, as the feed landed: week, owner, action, title, targets.
+
+    ``owner`` is the title edited; ``title`` and ``targets`` are read from the winner's line, and are
+    null after a delete or where the line has no title.
+    """
+    keys = feed.where(F.col("event_ts").isNotNull()).select(arrival_week(feed).alias("week"), "page_title", "event_ts", "rev_id", "action")
+    best = keys.groupBy("page_title", "week").agg(F.max(F.struct("event_ts", "rev_id", "action")).alias("best"))
+    weeks = Window.partitionBy("page_title").orderBy("week")  # one row for each week
+    won = best.withColumn("w", F.max("best").over(weeks.rowsBetween(Window.unboundedPreceding, 0)))
+    won = won.withColumn("previous", F.lag("w").over(weeks)).where(~F.col("w").eqNullSafe(F.col("previous")))
+    won = won.select("week", F.col("page_title").alias("owner"), "w.rev_id", "w.action")
+    texts = feed.select("rev_id", "line").where("line is not null").join(won.select("rev_id"), "rev_id", "left_semi")
+    title = decode_entities(raw_title(F.col("line")))
+    parsed = texts.select("rev_id", F.when(title != "", title).alias("title"), link_target_keys(raw_link_targets(F.col("line"))).alias("targets"))
+    parsed = parsed.dropDuplicates(["rev_id"])
+    is_page = F.col("action") != "delete"
+    return won.join(parsed, "rev_id", "left").select("week", "owner", "action", F.when(is_page, F.col("title")).alias("title"), "targets")

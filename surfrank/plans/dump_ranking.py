@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surfrank.functions import utf16_key
+from surfrank.operators.distance import click_distances
 from surfrank.operators.extract import titled_pages
 from surfrank.operators.order import assign_positions, rank_order, top_rows
 from surfrank.operators.rank import GroupRun, contributions, inbound_mass, step_ranks
@@ -196,6 +198,16 @@ def edge_list_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def click_distance_from_top_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks from the page with the most incoming links to every page; null where no path leads."""
+    ws = Workspace(spark, "clicks")
+    graph = build_rank_graph(ws, titled_pages(read_dump_lines(spark, data_dir)))
+    linked = graph.edges.groupBy(F.col("dst").alias("v")).agg(F.sum("occ").alias("in_degree"))
+    pages = graph.vertices.join(linked, "v", "left").select("v", "title", F.coalesce("in_degree", F.lit(0)).alias("in_degree"))
+    start = pages.orderBy(F.desc("in_degree"), utf16_key(F.col("title"))).limit(1)
+    return pages.join(click_distances(ws, graph.edges, start), "v", "left").select("title", "clicks")
+
+
 def page_adjacency_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency from the id-keyed graph (title, links); equals the title-keyed adjacency."""
     ws = Workspace(spark, "adjacency")

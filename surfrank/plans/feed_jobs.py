@@ -9,7 +9,10 @@ from surfrank.functions import utf16_key
 from surfrank.operators import updates as u
 from surfrank.operators.extract import extract_titles, titled_pages
 from surfrank.operators.graph import build_title_graph
-from surfrank.operators.order import top_rows
+from surfrank.operators.keptgraph import change_graph, forget_version, keep_graph, live_graph
+from surfrank.operators.order import assign_positions, rank_order, top_rows
+from surfrank.operators.rank import GroupRun, RankOutcome, iterate_ranks
+from surfrank.operators.rankgraph import build_rank_graph
 from surfrank.plans.common import dump_graph
 from surfrank.plans.ranking_job import rank_dump
 from surfrank.session import Workspace, path_exists
@@ -93,6 +96,78 @@ def warm_start_rerank_after_updates(spark: SparkSession, data_dir: str) -> DataF
     return result.ranking().select("title", "rank", "position", F.lit(result.steps).cast("int").alias("steps"))
 
 
+def rank_by_edit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of a surfer who restarts at edited pages, in proportion to their revisions: title, revisions, rank, position.
+
+    Pages that no path from an edited page reaches have rank 0. Without any edited page there are no rows.
+    """
+    ws = Workspace(spark, "edit_activity")
+    graph = build_rank_graph(ws, titled_pages(read_dump_lines(spark, data_dir)))
+    edits = read_page_updates(spark, data_dir).select("rev_id", F.col("page_title").alias("title")).distinct()
+    edits = edits.groupBy("title").agg(F.count("*").alias("revisions"))
+    pages = graph.vertices.join(edits, "title", "left").select("v", "title", F.coalesce("revisions", F.lit(0)).alias("revisions"))
+    pages = ws.materialize(pages, "edited_pages")
+    total = pages.agg(F.sum("revisions")).first()[0]
+    if not total:
+        return spark.createDataFrame([], "title string, revisions long, rank double, position long")
+    weight = F.col("revisions") / F.lit(float(total))
+    start = graph.start.drop("rank").join(pages, "v").select("g", "v", "out_degree", weight.alias("rank"), weight.alias("weight"))
+    outcome = iterate_ranks(ws, graph.edges, start, {0: GroupRun(n_pages=graph.n_vertices)})
+    ranked = outcome.ranks.join(pages, "v").select("title", "revisions", "rank")
+    return assign_positions(ws, ranked, rank_order()).select("title", "revisions", "rank", "position")
+
+
+def rank_on_arrival_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a warm start saves as the feed lands week by week: week_start, warm_steps, cold_steps, l1_distance.
+
+    The link graph is kept and changed, not built anew. After each week it is ranked from equal ranks
+    and from the previous week's warm ranks, both in the same steps.
+    """
+    ws = Workspace(spark, "arrival")
+    feed = read_page_updates(spark, data_dir)
+    changes = ws.materialize(u.weekly_changes(feed), "changes")
+    weeks = sorted(row[0] for row in feed.select(u.arrival_week(feed)).distinct().collect())
+    pages = titled_pages(read_dump_lines(spark, data_dir))
+    graph = keep_graph(ws, pages.select(F.col("title").alias("owner"), "title", "targets"))
+    warm = None
+    rows = []
+    for week in [None, *weeks]:
+        if week is not None:
+            now = changes.where(F.col("week") == week)
+            before, graph = graph, change_graph(graph, now, now.where("title is not null"))
+            forget_version(before)
+        vertices, edges, n_pages, n_vertices = live_graph(graph, f"live_{graph.version}")
+        if not n_vertices:
+            rows += [] if week is None else [(week, 0, 0, 0.0)]
+            warm = None
+            continue
+        cold = vertices.select(F.lit("cold").alias("g"), "v", "out_degree", F.lit(1 / n_vertices).alias("rank"))
+        start = cold
+        if warm is not None:
+            prior = cold.drop("g").join(warm.withColumnRenamed("rank", "prior"), "v", "left").withColumn("rank", F.coalesce("prior", "rank"))
+            total = prior.agg(F.sum("rank")).first()[0]
+            start = cold.unionByName(prior.select(F.lit("warm").alias("g"), "v", "out_degree", (F.col("rank") / total).alias("rank")))
+        both = F.explode(F.array(*[F.lit(g) for g in (["cold"] if warm is None else ["cold", "warm"])]))
+        steps = Workspace(spark, "arrival_steps")
+        runs = {g: GroupRun(n_pages=n_pages) for g in (["cold"] if warm is None else ["cold", "warm"])}
+        outcome = iterate_ranks(steps, edges.select(both.alias("g"), "src", "dst", "occ"), start, runs)
+        kept = "cold" if warm is None else "warm"
+        if week is not None:
+            rows.append((week, outcome.last_step[kept], outcome.last_step["cold"], _distance(outcome)))
+        warm = ws.materialize(outcome.ranks.where(F.col("g") == kept).select("v", "rank"), f"warm_{graph.version}")
+        steps.close()
+    found = spark.createDataFrame(rows, "week long, warm_steps int, cold_steps int, l1_distance double")
+    return found.select(F.timestamp_seconds(F.col("week") * u.WEEK + u.FIRST_MONDAY).alias("week_start"), "warm_steps", "cold_steps", "l1_distance")
+
+
+def _distance(outcome: RankOutcome) -> float:
+    """Summed difference between the warm and the cold ranks."""
+    if "warm" not in outcome.last_step:
+        return 0.0
+    sign = F.when(F.col("g") == "warm", 1.0).otherwise(-1.0)
+    return outcome.ranks.groupBy("v").agg(F.abs(F.sum(F.col("rank") * sign)).alias("d")).agg(F.sum("d")).first()[0]
+
+
 def link_changes_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link pairs whose number of edges the feed changes: src, dst, occurrences_before, occurrences_after."""
     pages = Workspace(spark, "link_changes").materialize(titled_pages(_merged_dump(spark, data_dir)), "merged_pages")

@@ -38,16 +38,3 @@ def read_run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest of snapshot folders; one row per run and snapshot."""
     return spark.read.parquet(table_path(data_dir, "run_snapshots")).select(*MANIFEST_COLUMNS)
 
-
-def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a dump stored as text files, one page per line, into dump-line rows.
-
-    ``shard`` is the source file. Text files carry no reload copies, so ``byte_offset`` is
-    only a position key here: a unique id per line of this read (split index and row),
-    which avoids a per-file pass to sum line lengths.
-    """
-    return spark.read.text(path).select(
-        F.input_file_name().alias("shard"),
-        F.monotonically_increasing_id().alias("byte_offset"),
-        F.col("value").alias("line"),
-    )

@@ -128,7 +128,7 @@ def test_sort_and_id_jobs_write_tables(spark, scratch_dir, data_root):
 
 def test_text_dump_reader_ranks_like_the_table(spark, scratch_dir):
     from surfrank.plans.ranking_job import rank_dump
-    from surfrank.sources.tables import read_dump_text
+    from surfrank.sources.dump_text import read_dump_text
 
     path = f"{scratch_dir}/dump"
     os.makedirs(path)

@@ -1,112 +1,67 @@
 """Monte Carlo ranking: damped random-surfer walks over the id graph.
 
 Every page starts ``walkers`` surfers. At each step a surfer stops with probability 1 - d;
-otherwise it follows one of its page's link occurrences chosen uniformly (repeats weigh
-more), or jumps to a uniformly chosen page when its page is dangling. A page's estimated
-rank is its share of all visits (the complete-path estimator), which converges to the
+otherwise it follows one of its page's links (repeats weigh more), or jumps to any page when its
+page is dangling. A page's estimated rank is its share of all visits, which converges to the
 ranking's fixed point with N = V as the number of walkers grows.
 
-Choosing a link is an equi-join: every link occurrence gets a global slot number from a
-range-partitioned running sum of multiplicities (so a page with a huge out-degree is split
-over many tasks), and a surfer at page u draws slot ``first_slot(u) + floor(rand * deg(u))``.
-Uniform jumps use dense page numbers from the same ordering machinery. Surfers are written
-each step, so random draws stay fixed if a task is retried.
+Surfers are counted, not listed: a step holds one row for each page, whose surfers are split over its
+links in proportion. What does not divide evenly is drawn at random, so each link gets its share on
+average, and a hub with most of the surfers costs no more than any other page. Draws are hashes of page
+and step, so a repeated task repeats them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surfrank.operators.order import assign_positions
 from surfrank.operators.rankgraph import RankGraph
 from surfrank.session import Workspace, bucket_count
 
-_LOCAL_BITS = 33
+VISITS = "v long, n long, step int"
 
 
-def occurrence_slots(ws: Workspace, edges: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
-    """(slot, dst) per link occurrence and (v, first_slot) per source, from a global running sum."""
-    ordered = ws.materialize(
-        edges.select("src", "dst", "occ")
-        .repartitionByRange(parts, "src", "dst")
-        .sortWithinPartitions("src", "dst")
-        .withColumn("_row_id", F.monotonically_increasing_id()),
-        "walk_edges",
-    )
-    part = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
-    within = Window.partitionBy("_part").orderBy("_row_id").rowsBetween(Window.unboundedPreceding, -1)
-    local = ordered.withColumn("_part", part).withColumn(
-        "_before", F.coalesce(F.sum("occ").over(within), F.lit(0))
-    )
-    totals = ordered.groupBy(part.alias("_part")).agg(F.sum("occ").alias("_n"))
-    prior = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_base"))
-    placed = ws.materialize(
-        local.join(offsets, "_part").select("src", "dst", "occ", (F.col("_base") + F.col("_before")).alias("first")),
-        "walk_offsets",
-    )
-    slots = placed.select(
-        F.explode(F.sequence(F.col("first"), F.col("first") + F.col("occ") - 1)).alias("slot"), "dst"
-    )
-    firsts = placed.groupBy(F.col("src").alias("v")).agg(F.min("first").alias("first_slot"))
-    return slots, firsts
+def _draw(below: F.Column, *key) -> F.Column:
+    """A random whole number from 0 up to, but not, ``below``; fixed by ``key``."""
+    return F.pmod(F.xxhash64(*[k if isinstance(k, F.Column) else F.lit(k) for k in key]), below)
 
 
-def random_walk_ranks(
-    ws: Workspace,
-    graph: RankGraph,
-    walkers: int = 16,
-    damping: float = 0.85,
-    seed: int = 17,
-) -> tuple[DataFrame, int]:
+def _split(n: str, first: str, size: str, total: str) -> F.Column:
+    """How many of ``n`` go to the part from ``first`` on, ``size`` of ``total`` long; all parts together get ``n``."""
+    return F.expr(f"({n} * ({first} + {size}) + draw) div {total} - ({n} * {first} + draw) div {total}")
+
+
+def random_walk_ranks(ws: Workspace, graph: RankGraph, walkers: int = 16, damping: float = 0.85, seed: int = 17) -> tuple[DataFrame, int]:
     """(v, visits, rank) estimated from walks, and the number of steps taken.
 
     The loop ends when no surfer is left; each step stops one in ``1 / (1 - damping)`` of them.
     """
     spark = graph.vertices.sparkSession
-    nb = bucket_count(spark)
-    n_vertices = graph.n_vertices
-    slots, firsts = occurrence_slots(ws, graph.edges, nb)
-    slots = ws.materialize_bucketed(slots, "walk_slots", ["slot"], nb)
-    info = ws.materialize_bucketed(
-        graph.start.select("v", "out_degree").join(firsts, "v", "left"), "walk_info", ["v"], nb
-    )
-    dense = assign_positions(ws, graph.vertices.select("v"), [F.col("v").asc()], name="walk_dense")
-    jumps = ws.materialize_bucketed(dense.select((F.col("position") - 1).alias("di"), "v"), "walk_jumps", ["di"], nb)
-    surfers = ws.materialize(
-        graph.vertices.select(F.col("v").alias("at"), F.explode(F.sequence(F.lit(1), F.lit(walkers))).alias("k"))
-        .select("at"),
-        "walk_0",
-    )
-    visits = [surfers.groupBy("at").agg(F.count(F.lit(1)).alias("n"))]
+    buckets = bucket_count(spark)
+    # Links of a page, side by side: ``first`` of its link occurrences come before this target's.
+    earlier = Window.partitionBy("src").orderBy("dst").rowsBetween(Window.unboundedPreceding, 0)
+    links = graph.edges.select("src", "dst", "occ", (F.sum("occ").over(earlier) - F.col("occ")).alias("first"))
+    links = ws.materialize_bucketed(links, "walk_links", ["src"], buckets)
+    places = assign_positions(ws, graph.start.select("v", "out_degree"), [F.col("v").asc()], name="walk_places")
+    pages = ws.materialize_bucketed(places.select("v", "out_degree", (F.col("position") - 1).alias("place")), "walk_pages", ["v"], buckets)
+
+    surfers = ws.materialize(graph.vertices.select("v", F.lit(walkers).cast("long").alias("n")), "visits/step=0")
     step = 0
-    while True:
+    while not surfers.isEmpty():
         step += 1
-        here = surfers.join(info, surfers.at == info.v).select(
-            "out_degree", "first_slot",
-            F.rand(seed * 1009 + 2 * step).alias("u_stop"), F.rand(seed * 1009 + 2 * step + 1).alias("u_pick"),
-        )
-        moving = here.where(F.col("u_stop") < damping)
-        follow = moving.where(F.col("out_degree") > 0).select(
-            (F.col("first_slot") + F.floor(F.col("u_pick") * F.col("out_degree"))).cast("bigint").alias("slot")
-        ).join(slots, "slot").select(F.col("dst").alias("at"))
-        jump = moving.where(F.col("out_degree") == 0).select(
-            F.floor(F.col("u_pick") * F.lit(n_vertices)).cast("bigint").alias("di")
-        ).join(jumps, "di").select(F.col("v").alias("at"))
-        alive = Observation(f"walk_{ws.id}_{step}")
-        moved = follow.unionByName(jump).observe(alive, F.count(F.lit(1)).alias("n"))
-        surfers = ws.materialize(moved, f"walk_{step}")
-        if alive.get["n"] == 0:
-            break
-        visits.append(surfers.groupBy("at").agg(F.count(F.lit(1)).alias("n")))
-    allv = visits[0]
-    for v in visits[1:]:
-        allv = allv.unionByName(v)
-    per_page = allv.groupBy(F.col("at").alias("v")).agg(F.sum("n").alias("visits"))
-    total = per_page.agg(F.sum("visits")).first()[0] or 1
-    ranks = graph.vertices.select("v").join(per_page, "v", "left").select(
-        "v", F.coalesce("visits", F.lit(0)).alias("visits"),
-        (F.coalesce("visits", F.lit(0)) / F.lit(float(total))).alias("rank"),
-    )
-    return ranks, step
+        going = F.floor(F.col("n") * damping + _draw(F.lit(1 << 30), seed, step, F.col("v")) / (1 << 30)).cast("long")
+        moving = surfers.join(pages, "v").select("v", "out_degree", going.alias("going")).where("going > 0")
+        followed = moving.where("out_degree > 0").withColumn("draw", _draw(F.col("out_degree"), seed + 1, step, F.col("v")))
+        followed = followed.join(links, F.col("v") == F.col("src")).select(F.col("dst").alias("v"), _split("going", "first", "occ", "out_degree").alias("n"))
+        # Surfers of dangling pages are spread over all pages.
+        stranded = F.coalesce(moving.where("out_degree = 0").agg(F.sum("going")).scalar(), F.lit(0))
+        jumped = pages.select("v", "place", stranded.alias("going"), _draw(F.lit(graph.n_vertices), seed + 2, step).alias("draw"))
+        jumped = jumped.select("v", _split("going", "place", "1", str(graph.n_vertices)).alias("n"))
+        arrived = followed.unionByName(jumped).where("n > 0").groupBy("v").agg(F.sum("n").alias("n"))
+        surfers = ws.materialize(arrived, f"visits/step={step}")
+    visits = spark.read.schema(VISITS).parquet(f"{ws.root}/visits").groupBy("v").agg(F.sum("n").alias("visits"))
+    total = visits.agg(F.sum("visits")).first()[0] or 1
+    ranks = graph.vertices.select("v").join(visits, "v", "left").select("v", F.coalesce("visits", F.lit(0)).alias("visits"))
+    return ranks.withColumn("rank", F.col("visits") / F.lit(float(total))), step

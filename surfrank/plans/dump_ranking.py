@@ -17,7 +17,7 @@ from surfrank.operators.order import assign_positions, rank_order, top_rows
 from surfrank.operators.rank import GroupRun, contributions, inbound_mass, step_ranks
 from surfrank.operators.rankgraph import build_rank_graph, id_adjacency
 from surfrank.plans.common import dump_graph
-from surfrank.plans.ranking_job import rank_dump, run_parse_job, run_ranking_job
+from surfrank.plans.ranking_job import rank_dump, run_page_id_job, run_parse_job, run_ranking_job
 from surfrank.session import Workspace
 from surfrank.sources.tables import read_dump_lines
 
@@ -169,15 +169,14 @@ def first_step_ranks(spark: SparkSession, data_dir: str, damping: float = 0.85)
 
 
 def rank_wiki_dump_with_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State after the start (iter00) and after every step: snapshot, title, rank, links."""
-    return rank_dump(spark, read_dump_lines(spark, data_dir), keep_snapshots=True).snapshots()
+    """State after the start (iter00) and after every step, written as text folders: snapshot, title, rank, links."""
+    out = f"{Workspace(spark, 'dump_snapshots').root}/result"
+    return run_ranking_job(spark, read_dump_lines(spark, data_dir), out, snapshots=True).snapshots()
 
 
 def assign_page_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A collision-free 64-bit id per title, the ids the ranking runs on."""
-    ws = Workspace(spark, "page_ids")
-    graph = build_rank_graph(ws, titled_pages(read_dump_lines(spark, data_dir)))
-    return graph.vertices.select("title", F.col("v").alias("page_id"))
+    """A collision-free 64-bit id per title, the ids the ranking runs on, written as a table for later steps."""
+    return run_page_id_job(spark, read_dump_lines(spark, data_dir), f"{Workspace(spark, 'page_ids').root}/page_ids")
 
 
 def edge_list_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

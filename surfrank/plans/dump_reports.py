@@ -13,6 +13,7 @@ from surfrank.functions import capitalize_leading_ascii, plain_title, utf16_key
 from surfrank.operators import extract, graph as g
 from surfrank.operators.order import top_rows
 from surfrank.plans.common import dump_graph, parsed_dump
+from surfrank.session import Workspace
 from surfrank.sources.tables import read_dump_lines
 
 
@@ -89,9 +90,16 @@ def in_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return deg.groupBy("in_degree").agg(F.count(F.lit(1)).alias("n_vertices"))
 
 
-def validate_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines without a title, set aside with a reason and their copy count."""
-    return extract.untitled_lines(_dump(spark, data_dir))
+def validate_dump_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Lines without a title, set aside in a quarantine table with a reason and their copy count.
+
+    With ``strict`` any such line fails the run, after the table was written.
+    """
+    ws = Workspace(spark, "quarantine")
+    bad = ws.materialize(extract.untitled_lines(_dump(spark, data_dir)), "untitled_lines")
+    if strict and not bad.isEmpty():
+        raise ValueError(f"dump has lines without a title; they are listed in {ws.root}/untitled_lines")
+    return bad
 
 
 def repeated_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from surfrank.operators.order import assign_positions, rank_order, top_rows
 from surfrank.operators.rank import GroupRun, RankOutcome, iterate_ranks
 from surfrank.operators.rankgraph import build_rank_graph
 from surfrank.plans.common import dump_graph
-from surfrank.plans.ranking_job import rank_dump
+from surfrank.plans.ranking_job import rank_dump, run_ranking_job
 from surfrank.session import Workspace, path_exists
 from surfrank.sources.tables import read_dump_lines, read_page_updates
 
@@ -68,8 +68,21 @@ def _merged_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerank_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final ranks and positions of the dump after the feed has been merged into it."""
-    return rank_dump(spark, _merged_dump(spark, data_dir)).ranking().select("title", "rank", "position")
+    """Final ranks and positions of the dump after the feed has been merged into it, written as text too."""
+    out = Workspace(spark, "updated_ranking").root
+    return run_rerank_job(spark, _merged_dump(spark, data_dir), out).select("title", "rank", "position")
+
+
+def run_rerank_job(spark: SparkSession, dump: DataFrame, result_dir: str) -> DataFrame:
+    """Rank a changed dump and write the result beside earlier ones, as the next ``result_dir/version=N``.
+
+    Returns the ranking. Earlier versions stay as they are.
+    """
+    root = result_dir.rstrip("/")
+    version = 1
+    while path_exists(spark, f"{root}/version={version}"):
+        version += 1
+    return run_ranking_job(spark, dump, f"{root}/version={version}").ranking()
 
 
 def rank_change_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:

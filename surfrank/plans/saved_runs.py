@@ -17,7 +17,8 @@ from surfrank.operators.saved_runs import (
     saved_graphs,
 )
 from surfrank.session import Workspace, path_exists
-from surfrank.sources.ranking_text import format_ranking_lines, write_ranking
+from surfrank.sources.dump_text import folder_value, read_placed_lines
+from surfrank.sources.ranking_text import write_ranking
 from surfrank.sources.state_text import parse_state_lines, write_state
 from surfrank.sources.tables import read_run_snapshots, read_state_lines
 
@@ -127,18 +128,25 @@ def state_rank_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_state_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's resume-point ranks in final order: run_name, title, rank, position."""
-    lines, snaps = _inputs(spark, data_dir)
-    state = resume_state(lines, snaps).select("run_name", "title", "rank")
-    ws = Workspace(spark, "sort_state")
-    return assign_positions(ws, state, rank_order(), ["run_name"], name="run_order").select(
-        "run_name", "title", "rank", "position"
-    )
+    """Each run's resume-point ranks in final order, written as ranking text too: run_name, title, rank, position."""
+    return run_sort_job(spark, *_inputs(spark, data_dir), f"{Workspace(spark, 'sorted_runs').root}/runs")
 
 
 def write_ranking_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact lines of each run's final ranking file: run_name, position, line."""
-    return format_ranking_lines(sort_state_to_ranking(spark, data_dir)).select("run_name", "position", "line")
+    """The lines of each run's final ranking, read back from the file they were written to: run_name, position, line."""
+    root = f"{Workspace(spark, 'ranking_text').root}/runs"
+    run_sort_job(spark, *_inputs(spark, data_dir), root, single_file=True)
+    return read_ranking_lines(spark, f"{root}/run_name=*/snapshot=final").select("run_name", "position", "line")
+
+
+def read_ranking_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of ranking files below ``run_name=<name>`` folders: run_name, file, position, line.
+
+    ``position`` is the line's number, counted through the part files in the order of their names.
+    """
+    ws = Workspace(spark, "ranking_lines")
+    lines = read_placed_lines(spark, path, ws).withColumn("run_name", folder_value(F.col("file"), "run_name"))
+    return assign_positions(ws, lines, [F.col("file").asc(), F.col("byte_offset").asc()], ["run_name"], name="numbered")
 
 
 def _iterate(spark, data_dir, **kw):
@@ -169,8 +177,9 @@ def resume_ranking_job_output(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, _ = read_resumed(spark, root)
     is_final = F.col("snapshot") == "final"
     parsed = parse_state_lines(lines.withColumn("text", F.col("line")), "text")
-    finals = assign_positions(Workspace(spark, "final_lines"), parsed.where(is_final), rank_order(), ["run_name"],
-                              name="final_order")
+    # each run was ranked once below this root, so its final lines are those of one attempt
+    numbers = read_ranking_lines(spark, f"{root}/runs/attempt=*/run_name=*/snapshot=final").select("run_name", "line", "position")
+    finals = parsed.where(is_final).join(numbers, ["run_name", "line"])
     steps = parsed.where(~is_final).withColumn("position", F.lit(None).cast("bigint"))
     return steps.unionByName(finals).select(
         "run_name", F.col("snapshot").alias("folder"), "line", "title", "rank",
@@ -294,9 +303,14 @@ def run_discard_job(spark: SparkSession, snapshots: DataFrame, manifest_out: str
 
 
 def run_sort_job(spark: SparkSession, state_lines: DataFrame, snapshots: DataFrame, out_root: str,
-                 single_file: bool = True) -> None:
-    """Write ``out_root/run_name=R/`` with each run's resume-point ranks as ordered ranking text."""
+                 single_file: bool = False) -> DataFrame:
+    """Write ``out_root/run_name=R/snapshot=final/`` with each run's resume-point ranks as ordered ranking text.
+
+    Part files follow each other by name; with ``single_file`` one task writes a whole run.
+    Returns run_name, title, rank, position.
+    """
     state = resume_state(state_lines, snapshots).select("run_name", "title", "rank")
     ws = Workspace(spark, "sort_job")
     ordered = assign_positions(ws, state, rank_order(), ["run_name"], name="run_order")
-    write_ranking(ordered, out_root, single_file=single_file, group_cols=["run_name"])
+    write_ranking(ordered.withColumn("snapshot", F.lit("final")), out_root, single_file=single_file, group_cols=["run_name", "snapshot"])
+    return ordered.select("run_name", "title", "rank", "position")

@@ -44,20 +44,26 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*kept.columns, *counted], ["file", "split", "file_bytes", "start", "next", "line"])
 
 
+def _plain(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def folder_value(file: Column, name: str) -> Column:
+    """The value of the folder ``name=<value>`` in a file's path, or null. It is escaped twice there."""
+    value = F.regexp_extract(file, f"/{name}=([^/]+)/", 1)
+    return F.when(value != "", _plain(_plain(value)))
+
+
 def _shard(file: Column) -> Column:
-    """The file's name, or the value of its ``shard=`` folder; both are escaped in a path."""
-    plain = lambda name: F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    folder = F.regexp_extract(file, r"/shard=([^/]+)/", 1)
-    return F.when(folder != "", plain(plain(folder))).otherwise(plain(F.regexp_extract(file, r"([^/]+)$", 1)))
+    return F.coalesce(folder_value(file, "shard"), _plain(F.regexp_extract(file, r"([^/]+)$", 1)))
 
 
-def read_dump_text(spark: SparkSession, path: str, work: Workspace | None = None) -> DataFrame:
-    """Returns (shard, byte_offset, line) for every line of the UTF-8 text files at ``path``.
+def read_placed_lines(spark: SparkSession, path: str, work: Workspace | None = None) -> DataFrame:
+    """Returns (file, byte_offset, line) for every line of the UTF-8 text files at ``path``.
 
-    ``shard`` is the file's name; if files lie in folders named ``shard=<name>``, it is that name.
-    ``byte_offset`` is the number of bytes in the file before the line. A line ends at a line feed, a
-    carriage return, or both together, and holds everything else unchanged; blank lines are kept.
-    A file without any line feed is read by one task.
+    ``file`` is the file's full path, escaped as in an address. ``byte_offset`` is the number of bytes
+    in the file before the line. A line ends at a line feed, a carriage return, or both together, and
+    holds everything else unchanged; blank lines are kept. A file without any line feed is read by one task.
     """
     work = work or Workspace(spark, "dump_text")
     # With the line feed as the only separator, every byte between two of them arrives.
@@ -82,7 +88,15 @@ def read_dump_text(spark: SparkSession, path: str, work: Workspace | None = None
     offset, line = F.col("before") + F.col("start"), F.col("line").cast("string")
     is_first = F.col("marked") & (offset == 0)
     return found.select(
-        _shard(F.col("file")).alias("shard"),
+        "file",
         F.when(F.col("marked") & ~is_first, offset + 3).otherwise(offset).alias("byte_offset"),
         F.when(is_first, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line"),
     )
+
+
+def read_dump_text(spark: SparkSession, path: str, work: Workspace | None = None) -> DataFrame:
+    """Returns (shard, byte_offset, line) for every line of the dump files at ``path``, see ``read_placed_lines``.
+
+    ``shard`` is the file's name; if files lie in folders named ``shard=<name>``, it is that name.
+    """
+    return read_placed_lines(spark, path, work).select(_shard(F.col("file")).alias("shard"), "byte_offset", "line")

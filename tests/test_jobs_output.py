@@ -114,12 +114,12 @@ def test_sort_and_id_jobs_write_tables(spark, scratch_dir, data_root):
     d = os.path.join(data_root, "sf0.01")
     lines = spark.read.parquet(f"{d}/state_lines.parquet")
     snaps = spark.read.parquet(f"{d}/run_snapshots.parquet")
-    sr.run_sort_job(spark, lines, snaps, f"{scratch_dir}/sorted")
+    sr.run_sort_job(spark, lines, snaps, f"{scratch_dir}/sorted", single_file=True)
     want = {}
     for r in sr.write_ranking_text(spark, d).collect():
         want.setdefault(r["run_name"], []).append((r["position"], r["line"]))
     for run, rows in want.items():
-        files = glob.glob(f"{scratch_dir}/sorted/run_name={run}/part-*")
+        files = glob.glob(f"{scratch_dir}/sorted/run_name={run}/snapshot=final/part-*")
         assert len(files) == 1
         assert open(files[0], encoding="utf-8").read().splitlines() == [x for _, x in sorted(rows)]
     ids = run_page_id_job(spark, dump_rows(spark, SIX_PAGE_DUMP), f"{scratch_dir}/ids").collect()

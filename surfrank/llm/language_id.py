@@ -14,7 +14,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -24,7 +24,7 @@ WORD = re.compile(r"[^\W\d_]+")
 class Sample(NamedTuple):
     """Bounds of what is learned from: documents of a language, and characters from the start of each."""
 
-    texts: int = 150
+    texts: int = 200
     chars: int = 1000
 
 
@@ -101,18 +101,16 @@ def identify(text: str | None, models: list[tuple[str, float, dict]]) -> tuple[s
 def fit_languages(documents: DataFrame, sample: Sample = Sample(), text: str = "text", lang: str = "lang") -> dict[str, str]:
     """Draws the sample of each value of ``lang`` and returns it, ready for ``with_language``.
 
-    Documents are taken in the order of a hash of their text, so copies count once and every run
-    draws the same ones. Rows without a language or without letters are left out.
+    Documents are chosen by a hash of their text, so copies count once and every run draws the same ones. Rows without a language or without letters are left out.
     """
     rows = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text rlike '\\\\p{L}'")
     rows = rows.select("lang", F.xxhash64("text").alias("h"), F.substring("text", 1, sample.chars).alias("text"))
-    # About twice the wanted number passes the threshold, whatever the size of the language.
-    part = rows.groupBy("lang").agg((F.lit(2.0 * sample.texts + 50) / F.count("*")).alias("part"))
-    near = rows.join(part, "lang").filter(F.pmod("h", F.lit(1 << 30)) <= F.col("part") * (1 << 30))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("h", F.lit(1 << 30)), "h"))
-    drawn = near.select("lang", "h", "text").distinct().withColumn("place", place).filter(F.col("place") <= sample.texts)
+    # The smallest hash of each slot, found before any row moves: at most ``texts`` rows of each language.
+    slot = F.pmod("h", F.lit(sample.texts))
+    drawn = rows.groupBy("lang", slot.alias("slot")).agg(F.min("h").alias("h"))
+    drawn = rows.join(F.broadcast(drawn.select("lang", "h")), ["lang", "h"]).groupBy("lang", "h").agg(F.min("text").alias("text"))
     texts: dict[str, list[str]] = {}
-    for row in drawn.orderBy("lang", "place").collect():
+    for row in drawn.orderBy("lang", "h").collect():
         texts.setdefault(row["lang"], []).append(letters_only(row["text"]))
     return {lang: "".join(found) for lang, found in texts.items() if any(found)}
 

@@ -44,14 +44,10 @@ def table_stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return path[:-1] + "[t]"
 
 
-def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Landed Parquet files as a stream, oldest first, ``files_per_batch`` files per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(source)
-    )
+def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Landed Parquet files as a stream, oldest first: all that wait in one batch, or ``files_per_batch``."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
 
 def batch_writer(out: str):

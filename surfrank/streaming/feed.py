@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from surfrank.operators.updates import surviving_lines
+from surfrank.sources.page_table import upsert_pages
 from surfrank.streaming.common import batch_writer, read_batches, read_stream, schema_of
 
 FEED_SCHEMA = schema_of(
@@ -22,6 +23,24 @@ HOURLY_SCHEMA = schema_of(("hour_start", "timestamp"), ("action", "string"), ("r
 BATCH_FIELD = schema_of(("batch", "bigint")).fields
 
 
+def _hourly_keys(feed: DataFrame) -> DataFrame:
+    """Two rows for each revision, one counting it and one counting its title: event_ts, hour_start, action, kind, key.
+
+    Distinct rows can be counted without holding an hour's titles together: each is a state row of its own.
+    """
+    dated = feed.where(F.col("event_ts").isNotNull())
+    keys = F.array(
+        F.struct(F.lit("revision").alias("kind"), F.col("rev_id").cast("string").alias("key")),
+        F.struct(F.lit("title").alias("kind"), F.col("page_title").alias("key")),
+    )
+    return dated.select("event_ts", _hour("event_ts").alias("hour_start"), "action", F.explode(keys).alias("k")).select(
+        "event_ts", "hour_start", "action", "k.*")
+
+
+def _hourly_counts() -> list[F.Column]:
+    return [F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("revision", "title")]
+
+
 def _hour(ts: str) -> F.Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
@@ -41,10 +60,8 @@ def start_hourly_edit_counts(spark: SparkSession, source: str, out: str, checkpo
     The full result is rewritten per batch (complete mode) into that batch's folder; the
     last batch folder is the current table. Window state survives restarts.
     """
-    feed = read_stream(spark, source, FEED_SCHEMA).where(F.col("event_ts").isNotNull()).dropDuplicates(["rev_id"])
-    counts = feed.groupBy(_hour("event_ts").alias("hour_start"), "action").agg(
-        F.count(F.lit(1)).alias("revisions"), F.size(F.collect_set("page_title")).cast("bigint").alias("titles")
-    )
+    keys = _hourly_keys(read_stream(spark, source, FEED_SCHEMA)).dropDuplicates(["hour_start", "action", "kind", "key"])
+    counts = keys.groupBy("hour_start", "action").agg(*_hourly_counts())
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(batch_writer(out))
@@ -66,15 +83,13 @@ def start_hourly_edit_counts_watermarked(spark: SparkSession, source: str, out:
 
     Rows arriving after their hour closed are dropped; closed hours are appended once.
     """
-    feed = (
-        read_stream(spark, source, FEED_SCHEMA)
-        .where(F.col("event_ts").isNotNull())
-        .withWatermark("event_ts", lateness)
-        .dropDuplicatesWithinWatermark(["rev_id"])
+    # A key is remembered for ``lateness`` after its event, at least until its hour closes.
+    keys = (
+        _hourly_keys(read_stream(spark, source, FEED_SCHEMA).withWatermark("event_ts", lateness))
+        .dropDuplicatesWithinWatermark(["hour_start", "action", "kind", "key"])
     )
-    counts = feed.groupBy(F.window("event_ts", "1 hour").alias("w"), "action").agg(
-        F.count(F.lit(1)).alias("revisions"), F.size(F.collect_set("page_title")).cast("bigint").alias("titles")
-    ).select(F.col("w.start").alias("hour_start"), "action", "revisions", "titles")
+    counts = keys.groupBy(F.window("event_ts", "1 hour").alias("w"), "action").agg(*_hourly_counts()).select(
+        F.col("w.start").alias("hour_start"), "action", "revisions", "titles")
     writer = (
         counts.writeStream.outputMode("append")
         .format("parquet")
@@ -112,6 +127,22 @@ def start_apply_updates(spark: SparkSession, source: str, out: str, checkpoint:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def start_upsert_pages(spark: SparkSession, source: str, table: str, out: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Upsert the feed into the page table at ``table`` as it lands; undated revisions go to ``out/undated``.
+
+    Each batch is one version of the table, so a batch repeated after a stop changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.where(F.col("event_ts").isNull()).write.mode("overwrite").parquet(f"{out}/undated/batch={batch_id}")
+        upsert_pages(batch, table, batch_id + 1)
+
+    feed = read_stream(spark, source, FEED_SCHEMA)
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def current_winners(spark: SparkSession, out: str) -> DataFrame:
     """page_title, rev_id, action, event_ts, line of each title's winning revision so far."""
     log = read_batches(spark, f"{out}/winners", WINNER_SCHEMA)

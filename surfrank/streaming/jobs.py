@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surfrank.session import Workspace
+from surfrank.sources.page_table import create_page_table, read_page_table
 from surfrank.sources.tables import read_dump_lines
 from surfrank.streaming import dump as dump_stream
 from surfrank.streaming import feed as feed_stream
@@ -53,9 +54,10 @@ def stream_hourly_edit_counts_watermarked(spark: SparkSession, data_dir: str) ->
 def stream_apply_page_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page table kept current by upserting the feed stream by title."""
     out, ck = _folders(spark, "stream_upsert")
-    drain(feed_stream.start_apply_updates(spark, table_stream_path(spark, data_dir, "page_updates"), out, ck))
-    pages = feed_stream.current_pages(spark, read_dump_lines(spark, data_dir), out)
-    return pages.select("title", "line", "rev_id", "source")
+    table = f"{out}/pages"
+    create_page_table(read_dump_lines(spark, data_dir), table)
+    drain(feed_stream.start_upsert_pages(spark, table_stream_path(spark, data_dir, "page_updates"), table, out, ck))
+    return read_page_table(spark, table).select("title", "line", "rev_id", "source")
 
 
 def stream_rank_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

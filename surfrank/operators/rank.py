@@ -36,7 +36,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surfrank.session import Workspace, bucket_count
+from surfrank.session import Workspace, bucket_count, small_table
 
 DAMPING = 0.85
 TOLERANCE = 0.001
@@ -88,7 +88,7 @@ def step_ranks(ranks: DataFrame, inbound: DataFrame, runs: dict[Any, GroupRun],
     weighted = ["weight"] if "weight" in ranks.columns else []
     pages = {k: 1 if weighted else runs[k].n_pages for k in dangling}
     rows = [(k, (1.0 - damping) / pages[k], mass / pages[k]) for k, mass in dangling.items()]
-    constants = ranks.sparkSession.createDataFrame(rows, ["g", "_base", "_spread"])
+    constants = small_table(ranks.sparkSession, rows, f"g {ranks.schema['g'].dataType.simpleString()}, _base double, _spread double")
     received = F.coalesce(F.col("inbound"), F.lit(0.0))
     restart = F.col("weight") if weighted else F.lit(1.0)
     return ranks.join(inb, ["g", "v"], "left").join(F.broadcast(constants), "g").select(

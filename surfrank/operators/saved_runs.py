@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surfrank.operators.rank import MAX_STEPS, GroupRun
+from surfrank.session import Workspace, bucket_count
 from surfrank.sources.state_text import parse_state_lines
 
 
@@ -64,22 +65,26 @@ def resume_state(state_lines: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 @dataclass
 class SavedGraphs:
-    """Per-run graphs from state: start ranks, edges and the per-run parameters."""
+    """Per-run graphs from state: numbered pages, start ranks, edges and the per-run parameters."""
 
+    pages: DataFrame  # g, v, title, links (bucketed like the ranks, so joining them moves no row)
     start: DataFrame  # g, v, out_degree, rank
     edges: DataFrame  # g, src, dst, occ
     runs: dict
 
 
-def saved_graphs(state: DataFrame, uniform_start: bool = False, cap_override: int | None = None,
+def saved_graphs(ws: Workspace, state: DataFrame, uniform_start: bool = False, cap_override: int | None = None,
                  start_at_zero: bool = False, steps: int | None = None) -> SavedGraphs:
     """Turn parsed resume state into engine tables.
 
-    ``state`` needs run_name, title, rank, links, step, cap. Out-degree is the number of
-    targets; N is the number of lines of the run's snapshot. The per-run figures (one row
-    per run) are the only values collected.
+    ``state`` needs run_name, title, rank, links, step, cap. Every page gets a number, which
+    takes the place of its title in the ranking steps. Out-degree is the number of targets,
+    also of those without a line of their own, which receive nothing; N is the number of lines
+    of the run's snapshot. The per-run figures (one row per run) are the only values collected.
     """
-    per_run = state.groupBy("run_name").agg(
+    # Numbers depend on where rows lie, so they are written once before anything reads them.
+    numbered = ws.materialize(state.withColumn("v", F.monotonically_increasing_id()), "numbered_state")
+    per_run = numbered.groupBy("run_name").agg(
         F.count(F.lit(1)).alias("n"), F.first("step").alias("step"), F.first("cap").alias("cap")
     ).collect()
     runs = {}
@@ -94,15 +99,14 @@ def saved_graphs(state: DataFrame, uniform_start: bool = False, cap_override: in
         sizes = F.create_map(*[x for k, run in runs.items() for x in (F.lit(k), F.lit(1.0 / run.n_pages))]) \
             if runs else F.create_map()
         rank = F.element_at(sizes, F.col("run_name"))
-    start = state.select(
-        F.col("run_name").alias("g"),
-        F.col("title").alias("v"),
-        F.size("links").cast("bigint").alias("out_degree"),
-        rank.alias("rank"),
-    )
-    edges = (
-        state.select(F.col("run_name").alias("g"), F.col("title").alias("src"), F.explode("links").alias("dst"))
-        .groupBy("g", "src", "dst")
+    group = F.col("run_name").alias("g")
+    start = numbered.select(group, "v", F.size("links").cast("bigint").alias("out_degree"), rank.alias("rank"))
+    links = (
+        numbered.select(group, F.col("v").alias("src"), F.explode("links").alias("title"))
+        .groupBy("g", "src", "title")
         .agg(F.count(F.lit(1)).alias("occ"))
     )
-    return SavedGraphs(start, edges, runs)
+    edges = links.join(numbered.select(group, "title", F.col("v").alias("dst")), ["g", "title"]).select("g", "src", "dst", "occ")
+    pages = ws.materialize_bucketed(
+        numbered.select(group, "v", "title", "links"), "numbered_pages", ["g", "v"], bucket_count(ws.spark))
+    return SavedGraphs(pages, start, edges, runs)

@@ -16,7 +16,7 @@ from surfrank.operators.saved_runs import (
     resume_state,
     saved_graphs,
 )
-from surfrank.session import Workspace, path_exists
+from surfrank.session import Workspace, path_exists, small_table
 from surfrank.sources.dump_text import folder_value, read_placed_lines
 from surfrank.sources.ranking_text import write_ranking
 from surfrank.sources.state_text import parse_state_lines, write_state
@@ -149,16 +149,6 @@ def read_ranking_lines(spark: SparkSession, path: str) -> DataFrame:
     return assign_positions(ws, lines, [F.col("file").asc(), F.col("byte_offset").asc()], ["run_name"], name="numbered")
 
 
-def _iterate(spark, data_dir, **kw):
-    lines, snaps = _inputs(spark, data_dir)
-    state = resume_state(lines, snaps)
-    tol = kw.pop("tol", TOLERANCE)
-    graphs = saved_graphs(state, **kw)
-    ws = Workspace(spark, "saved_runs")
-    outcome = iterate_ranks(ws, graphs.edges, graphs.start, graphs.runs, tol=tol)
-    return outcome
-
-
 def rank_state_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One update of every run from its resume point, saved as its next committed snapshot."""
     resumed = resume_runs(*_inputs(spark, data_dir), Workspace(spark, "state_step").root, steps=1)
@@ -188,12 +178,12 @@ def resume_ranking_job_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_saved_graphs_from_scratch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's saved graph ranked again from 1/N, ignoring the saved ranks (up to 30 steps)."""
-    outcome = _iterate(spark, data_dir, uniform_start=True, start_at_zero=True, cap_override=30)
-    info = [(g, outcome.last_step[g]) for g in outcome.last_step]
-    per_run = spark.createDataFrame(info, "g string, steps int")
-    return outcome.ranks.join(F.broadcast(per_run), "g").select(
-        F.col("g").alias("run_name"), F.col("v").alias("title"), "rank", "steps"
-    )
+    ws = Workspace(spark, "saved_runs")
+    graphs = saved_graphs(ws, resume_state(*_inputs(spark, data_dir)), uniform_start=True, start_at_zero=True, cap_override=30)
+    outcome = iterate_ranks(ws, graphs.edges, graphs.start, graphs.runs)
+    per_run = small_table(spark, list(outcome.last_step.items()), "g string, steps int")
+    return outcome.ranks.join(graphs.pages, ["g", "v"]).join(F.broadcast(per_run), "g").select(
+        F.col("g").alias("run_name"), "title", "rank", "steps")
 
 
 RESUMED_MANIFEST = ("run_name string, snapshot string, committed boolean, written_at timestamp, max_iter int, "
@@ -240,28 +230,26 @@ def resume_runs(state_lines: DataFrame, snapshots: DataFrame, out_root: str, ste
         .unionByName(own_lines),
         snapshots.join(names, ["run_name", "snapshot"], "left_anti").select(*snapshots.columns).unionByName(own))
     ws = Workspace(spark, "resume")
-    state = ws.materialize(state, "resume_state")
-    graphs = saved_graphs(state, steps=steps)
+    graphs = saved_graphs(ws, state, steps=steps)
     if steps is None:
         for name, run in graphs.runs.items():
             run.cap = run.start_step if name in settled else caps.get(name, run.cap)
-    links = state.select("run_name", "title", "links")
 
     def mark(rows: list[tuple]) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         done = [(name, snapshot, True, now, caps.get(name), step, conv, ws.id) for name, snapshot, step, conv in rows]
-        spark.createDataFrame(done, RESUMED_MANIFEST).coalesce(1).write.mode("append").parquet(f"{root}/manifest")
+        small_table(spark, done, RESUMED_MANIFEST).coalesce(1).write.mode("append").parquet(f"{root}/manifest")
 
     def save(ranks: DataFrame, reached: dict, converged: dict) -> None:
-        numbers = spark.createDataFrame([(k, f"iter{n:02d}") for k, n in reached.items()], "run_name string, snapshot string")
-        rows = ranks.select(F.col("g").alias("run_name"), F.col("v").alias("title"), "rank").join(
-            links, ["run_name", "title"]).join(F.broadcast(numbers), "run_name")
+        numbers = small_table(spark, [(k, f"iter{n:02d}") for k, n in reached.items()], "run_name string, snapshot string")
+        rows = ranks.join(graphs.pages, ["g", "v"]).select(F.col("g").alias("run_name"), "title", "rank", "links").join(
+            F.broadcast(numbers), "run_name")
         write_state(rows, f"{root}/runs/attempt={ws.id}", partition_cols=["run_name", "snapshot"], mode="append")
         mark([(k, f"iter{n:02d}", n, converged[k]) for k, n in reached.items()])
 
     outcome = iterate_ranks(ws, graphs.edges, graphs.start, graphs.runs, tol=TOLERANCE if steps is None else -1.0,
                             on_step=save)
-    final = outcome.ranks.select(F.col("g").alias("run_name"), F.col("v").alias("title"), "rank")
+    final = outcome.ranks.join(graphs.pages, ["g", "v"]).select(F.col("g").alias("run_name"), "title", "rank")
     if steps is None:
         ranked = {(r["run_name"], r["step"]) for r in marks.where("snapshot = 'final'").select("run_name", "step").collect()}
         due = [k for k, n in outcome.last_step.items() if (k, n) not in ranked]
@@ -272,8 +260,8 @@ def resume_runs(state_lines: DataFrame, snapshots: DataFrame, out_root: str, ste
             mark([(k, "final", outcome.last_step[k], None) for k in due])
     deltas = {t["g"]: t["l1_delta"] for t in outcome.trace}
     info = [(k, n, outcome.converged[k], deltas.get(k)) for k, n in outcome.last_step.items()]
-    per_run = spark.createDataFrame(
-        [(k, n, conv or (steps is None and k in settled), d) for k, n, conv, d in info],
+    per_run = small_table(
+        spark, [(k, n, conv or (steps is None and k in settled), d) for k, n, conv, d in info],
         "run_name string, last_step int, converged boolean, l1_delta double")
     return final.join(F.broadcast(per_run), "run_name").select(
         "run_name", "title", "rank", "last_step", "converged", "l1_delta")

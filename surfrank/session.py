@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,6 +48,14 @@ def bucket_count(spark: SparkSession, buckets: int | None = None) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows held by the driver as a table that is part of the plan, so reading it starts no Python worker."""
+    if not rows:
+        return spark.createDataFrame([], schema)
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(dict(zip(fields.names, map(list, zip(*rows)), strict=True))), fields)
+
+
 class Workspace:
     """A folder of intermediate tables owned by one job run.
 

@@ -7,6 +7,7 @@ from surfrank.functions.wikitext import (
     capitalize_leading_ascii,
     decode_entities,
     is_blank_line,
+    link_labels,
     link_target_keys,
     plain_title,
     raw_link_targets,
@@ -24,6 +25,7 @@ __all__ = [
     "is_blank_line",
     "java_double_text",
     "with_java_double_text",
+    "link_labels",
     "link_target_keys",
     "plain_title",
     "raw_link_targets",

@@ -15,6 +15,8 @@ TITLE_PATTERN = r"<title>(.+?)</title>"
 LINK_PATTERN = r"\[\[(.+?)(?:[|#]|\]\])"
 # The same link, with the closing text captured as group 2.
 LINK_MATCH_PATTERN = r"\[\[(.+?)([|#]|\]\])"
+# The same link; group 2 holds what follows the target up to and with the first ]], which may lie behind further links.
+LINK_LABEL_PATTERN = r"\[\[(.+?)(?=[|#]|\]\])(?=([\s\S]*?\]\])|)(?:[|#]|\]\])"
 
 # The five XML entities that are decoded, in the order they are replaced.
 ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&"), ("&quot;", '"'), ("&apos;", "'")]
@@ -55,6 +57,22 @@ def link_target_keys(raw_targets: Column) -> Column:
     return F.transform(decoded, capitalize_leading_ascii)
 
 
+def link_labels(line: Column) -> Column:
+    """The decoded text that each link of a line shows, in the order of ``raw_link_targets``; null where no ]] follows.
+
+    That is the text after the first pipe behind the target, or all text of a link without one.
+    """
+    tails = F.regexp_extract_all(line, F.lit(LINK_LABEL_PATTERN), F.lit(2))
+
+    def label(target: Column, tail: Column) -> Column:
+        shown = tail.substr(F.lit(1), F.length(tail) - 2)
+        pipe = F.instr(shown, "|")
+        text = F.when(pipe > 0, shown.substr(pipe + 1, F.length(shown))).otherwise(F.concat(target, shown))
+        return F.when(tail != "", decode_entities(text))
+
+    return F.zip_with(raw_link_targets(line), tails, label)
+
+
 def plain_title(title: Column) -> Column:
     """A title with underscores and runs of blanks as one blank, none at the ends, first letter capitalized."""
     return capitalize_leading_ascii(F.btrim(F.regexp_replace(title, "[ _]+", " "), F.lit(" ")))

@@ -8,13 +8,14 @@ after projecting, so the shuffle carries titles and link targets, never the page
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surfrank.functions import (
     LINK_MATCH_PATTERN,
     decode_entities,
     is_blank_line,
+    link_labels,
     link_target_keys,
     raw_link_targets,
     raw_title,
@@ -139,3 +140,20 @@ def link_matches(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     target = F.col("m").substr(F.lit(3), F.length("m") - 2 - cut)
     links = m.select("src", capitalize_leading_ascii(decode_entities(target)).alias("dst"), closing.alias("ending"))
     return links, rows.select(F.col("src").alias("title")).distinct()
+
+
+def label_meanings(dump: DataFrame) -> DataFrame:
+    """label, title, occurrences, share: the pages that each text shown by links leads to.
+
+    Only links to existing pages count. ``share`` is a page's part of all such links with the label.
+    """
+    rows = dump.select(
+        "shard",
+        "byte_offset",
+        decode_entities(raw_title(F.col("line"))).alias("src"),
+        F.arrays_zip(link_target_keys(raw_link_targets(F.col("line"))).alias("title"), link_labels(F.col("line")).alias("label")).alias("links"),
+    ).where(F.col("src") != "").distinct()
+    counts = rows.select(F.inline("links")).where("label is not null").groupBy("label", "title").agg(F.count(F.lit(1)).alias("occurrences"))
+    known = counts.join(extract_titles(dump).select("title").distinct(), "title", "left_semi")
+    total = F.sum("occurrences").over(Window.partitionBy("label"))
+    return known.select("label", "title", "occurrences", (F.col("occurrences") / total).alias("share"))

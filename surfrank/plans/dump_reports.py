@@ -36,6 +36,11 @@ def normalized_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.normalized_links(_dump(spark, data_dir))
 
 
+def link_label_meanings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that links show, with the pages they lead to and how often."""
+    return extract.label_meanings(_dump(spark, data_dir))
+
+
 def vertex_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct titles with the number of lines carrying each."""
     return g.vertices_of(extract.extract_titles(_dump(spark, data_dir)))

@@ -9,6 +9,7 @@ from surfrank.functions import utf16_key
 from surfrank.operators import updates as u
 from surfrank.operators.extract import extract_titles, titled_pages
 from surfrank.operators.graph import build_title_graph
+from surfrank.operators.history import page_versions
 from surfrank.operators.keptgraph import change_graph, forget_version, keep_graph, live_graph
 from surfrank.operators.order import assign_positions, rank_order, top_rows
 from surfrank.operators.rank import GroupRun, RankOutcome, iterate_ranks
@@ -31,6 +32,24 @@ def apply_page_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/pages").select("title", "line", "rev_id", "source")
 
 
+def page_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every page with the time it was valid, written as a table."""
+    out = Workspace(spark, "page_history").root
+    return run_history_job(spark, read_dump_lines(spark, data_dir), read_page_updates(spark, data_dir), out)
+
+
+def run_history_job(spark: SparkSession, dump: DataFrame, feed: DataFrame, out: str) -> DataFrame:
+    """Writes ``out/versions`` and, for revisions without a time, ``out/undated``; returns the versions.
+
+    Versions that are still valid lie in a folder of their own, so reading the present pages
+    reads none of the past ones.
+    """
+    versions = page_versions(dump, feed).withColumn("current", F.col("valid_to").isNull())
+    versions.write.partitionBy("current").parquet(f"{out}/versions")
+    u.undated_revisions(feed).write.parquet(f"{out}/undated")
+    return spark.read.schema(versions.schema).parquet(f"{out}/versions").drop("current")
+
+
 def deleted_titles_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles whose winning revision is a delete, with the number of dump lines it removes."""
     winners = u.winning_revisions(read_page_updates(spark, data_dir)).where(F.col("action") == "delete")

@@ -3,11 +3,13 @@
 The pieces of a whole batch are held as one ragged array of symbols. In each round every
 piece merges its own pair of lowest rank, all pieces at once; a piece without a known pair
 is done, and the symbols it has left are its tokens. Text is first cut at white space, and
-the count of each distinct cut is remembered, so only new words are merged.
+the count of each distinct cut is remembered, so only new words are merged. A very long piece
+merges alone: its pairs wait by rank, so a round touches the merged places and no others.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -29,6 +31,16 @@ WORD_END = regex.compile(rf"[^{SPACE}](?=[{SPACE}])")
 UNKNOWN = np.iinfo(np.int64).max
 CACHED_CUTS = 400_000
 BLOCK_CHARS = 1 << 20
+LONG_PIECE = 4096  # bytes
+
+
+def _every_second(apart: np.ndarray) -> np.ndarray:
+    """Which hits merge: of overlapping ones (the pair "aa" in "aaa") every second, from the left.
+
+    ``apart`` tells for each hit but the first whether it does not overlap the one before.
+    """
+    place = np.arange(len(apart) + 1)
+    return (place - np.maximum.accumulate(np.where(np.append(True, apart), place, 0))) % 2 == 0
 
 
 class BytePairCounter:
@@ -43,9 +55,11 @@ class BytePairCounter:
         self.base = max(vocabulary.values()) + 1
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         keys = np.array([vocabulary[a] * self.base + vocabulary[b] for a, b in pairs], np.int64)
+        self.pair_of_rank = keys
+        self.merged_of_rank = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order
-        self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)[order]
+        self.merged = self.merged_of_rank[order]
         self.special = (
             regex.compile("|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))) if specials else None
         )
@@ -64,9 +78,55 @@ class BytePairCounter:
         added = [t["content"] for t in spec.get("added_tokens", [])]
         return cls(spec["model"]["vocab"], spec["model"]["merges"], added)
 
+    def _left_of_long(self, piece: bytes) -> int:
+        """Number of symbols that one long piece has after all merges."""
+        size = left = len(piece)
+        nothing = -self.base * self.base  # no pair with it is known
+        symbols = np.append(self.byte_ids[np.frombuffer(piece, np.uint8)], nothing)
+        after, before = np.minimum(np.arange(1, size + 2), size), np.arange(-1, size)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks_due: list[int] = []
+
+        def wait(places: np.ndarray) -> None:
+            pair = symbols[places] * self.base + symbols[after[places]]
+            at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+            known = self.keys[at] == pair
+            places, ranks = places[known], self.ranks[at[known]]
+            order = np.argsort(ranks, kind="stable")
+            places, ranks = places[order], ranks[order]
+            edges = [0, *(np.flatnonzero(np.diff(ranks)) + 1).tolist(), len(ranks)]
+            for start, end in zip(edges, edges[1:]):
+                if start < end:
+                    rank = int(ranks[start])
+                    if rank not in waiting:
+                        waiting[rank] = []
+                        heapq.heappush(ranks_due, rank)
+                    waiting[rank].append(places[start:end])
+
+        wait(np.arange(size))
+        while ranks_due:
+            rank = heapq.heappop(ranks_due)
+            hits = np.unique(np.concatenate(waiting.pop(rank)))
+            hits = hits[symbols[hits] * self.base + symbols[after[hits]] == self.pair_of_rank[rank]]
+            if not len(hits):
+                continue
+            hits = hits[_every_second(after[hits[:-1]] != hits[1:])]
+            gone = after[hits]
+            symbols[hits], symbols[gone] = self.merged_of_rank[rank], nothing
+            after[hits] = after[gone]
+            before[after[hits]] = hits
+            left -= len(hits)
+            wait(np.unique(np.append(before[hits], hits)))
+        return left
+
     def symbols_left(self, pieces: list[bytes]) -> np.ndarray:
         """Number of symbols that each piece has after all merges."""
         left = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        if len(long := np.flatnonzero(left > LONG_PIECE)):
+            short = np.flatnonzero(left <= LONG_PIECE)
+            left[long] = [self._left_of_long(pieces[i]) for i in long]
+            left[short] = self.symbols_left([pieces[i] for i in short])
+            return left
         owner = np.repeat(np.arange(len(pieces)), left)
         symbols = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         while len(symbols):
@@ -79,10 +139,7 @@ class BytePairCounter:
             hits = np.flatnonzero((rank == lowest) & (rank != UNKNOWN))
             if not len(hits):
                 break
-            # Of overlapping hits (the pair "aa" in "aaa"), every second one merges, from the left.
-            first = np.append(True, np.diff(hits) != 1)
-            place = np.arange(len(hits))
-            hits = hits[(place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0]
+            hits = hits[_every_second(np.diff(hits) != 1)]
             symbols[hits] = self.merged[at[hits]]
             left -= np.bincount(owner[hits], minlength=len(left))
             keep = lowest != UNKNOWN

@@ -161,3 +161,13 @@ def test_toxicity_without_labels(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = toxicity.fit_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.with_toxicity(documents, model).filter(F.col("predicted") == 0).count() == 1
+
+
+def test_tokens_of_very_long_words_equal_the_library(vocabulary):
+    from tokenizers import Tokenizer
+
+    letters = random.Random(5)
+    texts = ["".join(letters.choices(alphabet, k=size)) for alphabet, size in (("abcdefghijklmnopqrstuvwxyz", 200_000), ("ab", 9_000), ("é漢z", 5_000))]
+    texts += ["a" * 50_001, "the" * 3_000 + " end", "=" * 4_097]
+    expected = [len(e.ids) for e in Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)]
+    assert BytePairCounter.from_file(vocabulary).count_all(texts) == expected

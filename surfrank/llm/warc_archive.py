@@ -122,16 +122,41 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return full.unionByName(records.filter("record_type = 'revisit'"), allowMissingColumns=True)
 
 
+def header_value(name: str) -> Column:
+    """The value of a WARC header line; null if the record has none."""
+    # Values hold no line breaks, so a name that follows one always begins a line.
+    value = F.regexp_extract("header", rf"\r\n{name}: ([^\r\n]*)\r\n", 1)
+    return F.when(value != "", value)
+
+
 def payload_facts(archive: DataFrame) -> DataFrame:
-    """Adds ``payload_bytes`` and ``payload_digest`` of the full payload, also for revisits.
+    """Each record as its own header tells it, with ``payload_bytes`` and ``payload_digest`` of the full payload.
 
-    Both are computed from the archived bytes of the response; revisits look them up there.
+    Record type, reference and digest are read from the headers. The digest must be that of the
+    archived bytes; revisits take the size from the response that they refer to. A header that
+    disagrees with its payload or with the archive's columns stops the job.
     """
-    facts = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": sha1_base32(F.col("payload"))}
-    stored = archive.filter("record_type = 'response'").withColumns(facts).drop("payload")
-    known = stored.select(F.col("record_id").alias("refers_to"), "digest", "payload_bytes", "payload_digest").distinct()
-    revisits = archive.filter("record_type = 'revisit'").drop("payload")
-    return stored.unionByName(revisits.join(known, ["refers_to", "digest"])).drop("digest")
+    kind, named = header_value("WARC-Type"), F.substring_index(header_value("WARC-Payload-Digest"), "sha1:", -1)
+    target = F.regexp_extract(header_value("WARC-Refers-To"), "^<urn:record:(.*)>$", 1)
+    damaged = F.raise_error(F.concat(F.lit("damaged header of record "), F.coalesce(F.col("record_id").cast("string"), F.lit("none"))))
+    stored = archive.filter("record_type = 'response'").select(
+        "record_id",
+        F.when(kind == "response", kind).otherwise(damaged).alias("record_type"),
+        F.lit(None).cast(archive.schema["refers_to"].dataType).alias("refers_to"),
+        "header",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.when(named == sha1_base32(F.col("payload")), named).otherwise(damaged).alias("payload_digest"),
+    )
+    revisits = archive.filter("record_type = 'revisit'").select(
+        "record_id",
+        F.when((kind == "revisit") & (target == F.col("refers_to").cast("string")), kind).otherwise(damaged).alias("record_type"),
+        target.cast(archive.schema["refers_to"].dataType).alias("refers_to"),
+        "header",
+        F.coalesce(named, damaged).alias("payload_digest"),
+    )
+    known = stored.select(F.col("record_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct()
+    found = revisits.join(known, ["refers_to", "payload_digest"], "left")
+    return stored.unionByName(found.withColumn("payload_bytes", F.coalesce("payload_bytes", damaged.cast("long"))))
 
 
 def write_warc_files(archive: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ import glob
 import hashlib
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from surfrank.llm import url_filter, warc_archive
@@ -38,6 +39,17 @@ def test_site_rules_and_model(spark):
         assert verdict in (None, r["verdict"])
 
 
+def test_damaged_archive_headers_stop_the_job(spark, scratch_dir):
+    rows = [(1, "http://a", b"x"), (2, "http://b", b"x"), (3, "http://c", b"y")]
+    warc_archive.write_archive(spark.createDataFrame(rows, "record_id long, target_uri string, payload binary"), f"{scratch_dir}/a")
+    archive = warc_archive.read_archive(spark, f"{scratch_dir}/a")
+    assert warc_archive.payload_facts(archive).count() == 3
+    for record, old, new in ((1, "Type: revisit", "Type: response"), (1, "record:2", "record:3"), (1, "sha1:", "sha1:A"), (3, "sha1:", "sha1:A"), (3, "WARC-Type", "X")):
+        header = F.when(F.col("record_id") == record, F.replace("header", F.lit(old), F.lit(new))).otherwise(F.col("header"))
+        with pytest.raises(Exception, match=f"damaged header of record {record}"):
+            warc_archive.payload_facts(archive.withColumn("header", header)).collect()
+
+
 def test_archive_round_trip(spark, scratch_dir):
     rows = [(1, "http://a", b"x"), (2, None, b"y\r\n\r\nz"), (5, "http://b\r\nX: 1", b"x"), (3, "c", b""), (4, "d", None), (9, "e", b"x")]
     warc_archive.write_archive(spark.createDataFrame(rows, "record_id long, target_uri string, payload binary"), f"{scratch_dir}/a")

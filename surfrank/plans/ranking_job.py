@@ -87,7 +87,7 @@ def rank_dump(
     workspace: Workspace | None = None,
     start_ranks: DataFrame | None = None,
 ) -> DumpRanking:
-    """Rank every vertex of a dump (shard, byte_offset, line).
+    """Rank every vertex of a dump: its lines (shard, byte_offset, line) or its parsed pages (title, targets).
 
     N is the number of distinct titled lines; with ``one_page_per_title`` lines sharing a
     title count as one page, so N equals the vertex count and ranks sum to one.
@@ -96,7 +96,7 @@ def rank_dump(
     dump; other titles start at 1/V, and the start is rescaled to total 1.
     """
     ws = workspace or Workspace(spark, "rank")
-    graph = build_rank_graph(ws, titled_pages(dump))
+    graph = build_rank_graph(ws, dump if "targets" in dump.columns else titled_pages(dump))
     n = graph.n_vertices if one_page_per_title else graph.n_pages
     runs = {0: GroupRun(n_pages=n, start_step=0, cap=max_iter)} if graph.n_vertices else {}
     start = graph.start

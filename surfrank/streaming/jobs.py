@@ -61,8 +61,8 @@ def stream_apply_page_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rank_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page ranks re-computed, warm-started, after each batch of landed revisions."""
+    """Page ranks re-computed, warm-started, after each batch of landed dump files and revisions."""
     out, ck = _folders(spark, "stream_rank")
-    dump = read_dump_lines(spark, data_dir)
-    drain(start_rank_on_arrival(spark, dump, table_stream_path(spark, data_dir, "page_updates"), out, ck))
+    sources = [table_stream_path(spark, data_dir, name) for name in ("dump_lines", "page_updates")]
+    drain(start_rank_on_arrival(spark, *sources, out, ck))
     return latest_ranks(spark, out)

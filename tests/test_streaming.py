@@ -5,10 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 
+from surfrank.plans import feed_jobs
+from surfrank.plans.ranking_job import rank_dump
 from surfrank.streaming import dump as dump_stream
 from surfrank.streaming import feed as feed_stream
 from surfrank.streaming.common import drain
+from surfrank.streaming.jobs import stream_rank_on_arrival
+from surfrank.streaming.ranking import latest_ranks, start_rank_on_arrival
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -85,3 +90,32 @@ def test_link_stream_matches_batch_and_quarantines(spark, scratch_dir, data_root
     bad = {(r["shard"], r["byte_offset"]) for r in dump_stream.quarantined_lines(spark, out).collect()}
     want_bad = {(r["shard"], r["byte_offset"]) for r in dump_reports.validate_dump_lines(spark, d).collect()}
     assert bad == want_bad
+
+
+def test_ranks_follow_dump_files_and_revisions(spark, scratch_dir):
+    lines, feed, out, ck = (f"{scratch_dir}/{name}" for name in ("lines", "feed", "out", "ck"))
+    page = lambda title, *links: f"<page><title>{title}</title>{''.join(f'[[{x}]]' for x in links)}</page>"
+
+    def arrive(number, pages, revisions):
+        rows = [(f"file{number}", i, text) for i, text in enumerate(pages)]
+        spark.createDataFrame(rows, dump_stream.DUMP_SCHEMA).coalesce(1).write.parquet(f"{lines}/landed-{number}")
+        land(spark, feed, number, revisions)
+        drain(start_rank_on_arrival(spark, f"{lines}/*", f"{feed}/*", out, ck))
+        return {r["title"]: r["rank"] for r in latest_ranks(spark, out).collect()}
+
+    def ranked(*pages):
+        dump = spark.createDataFrame([("all", i, text) for i, text in enumerate(pages)], dump_stream.DUMP_SCHEMA)
+        return {r["title"]: r["rank"] for r in rank_dump(spark, dump).ranking().collect()}
+
+    # the revision of C lands before C's own file
+    first = arrive(1, [page("A", "B", "B", "C"), page("B", "A"), "<siteinfo>"], [rev(1, "C", "edit", 5, line=page("C", "A")), rev(2, "B", "edit", None)])
+    assert first == pytest.approx(ranked(page("A", "B", "B", "C"), page("B", "A"), page("C", "A")))
+    second = arrive(2, [page("C", "B"), page("D", "A")], [rev(3, "B", "delete", 9), rev(4, "C", "edit", 1, line=page("C", "D"))])
+    want = ranked(page("A", "C"), page("C", "A"), page("D", "A"))
+    assert second == pytest.approx(want, abs=0.01)  # both stop within the tolerance, from other starts
+
+
+def test_ranks_on_arrival_of_all_files_equal_the_updated_ranking(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    found = {r["title"]: r["rank"] for r in stream_rank_on_arrival(spark, path).collect()}
+    assert found == pytest.approx({r["title"]: r["rank"] for r in feed_jobs.rerank_after_updates(spark, path).collect()}, rel=1e-9)

@@ -157,6 +157,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert [r["predicted"] for r in odd.orderBy("doc_id").collect()] == [0, 0, 0]
 
 
+def test_toxicity_of_a_phrase_of_ordinary_words(spark):
+    pick = random.Random(8)
+    ordinary = [w for w in sorted(set(made_words(3, 300))) if len(w) > 3][:120] + ["waste", "of", "space"]  # the phrase stands for an insult
+
+    def text(toxic):
+        words = pick.choices(ordinary, k=50)
+        for _ in range(2 * toxic):
+            at = pick.randrange(50)
+            words[at:at] = ["waste", "of", "space"]
+        return " ".join(words)
+
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(900)]
+    known = spark.createDataFrame(rows[:600], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    right = (model.score([t for _, t, _ in rows[600:]]) >= 0.5) == [bool(k) for *_, k in rows[600:]]
+    assert right.mean() > 0.95
+
+
 def test_toxicity_without_labels(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = toxicity.fit_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -7,6 +7,9 @@ vertex key ``v``:
     ranks (g, v, out_degree, rank)        one row per vertex
     edges (g, src, dst, occ)              one row per distinct link pair, occ >= 1
 
+Edges without ``g`` belong to every graph: the same links ranked from several starts. These
+graphs take their steps together, so a link is read and shuffled once for all of them.
+
 One step, for every vertex of an active graph with N pages and damping d:
 
     new(v) = (1 - d) / N + d * (inbound(v) + D / N)
@@ -19,7 +22,7 @@ probability instead of anywhere: ``weight`` takes the place of 1 / N.
 Physical layout. Joins are sort-merge joins, which can spill. Ranks and ordinary edges are written as tables hash-bucketed on the
 join key (g, v) and (g, src) with the same bucket count, so the edge-rank join needs no
 exchange and the only shuffle of a step is the contributions, combined map-side before
-it. Sources whose out-degree exceeds ``hot_degree`` would make one bucket huge; their
+it. All links of a source lie in one row, so a step sorts sources, not links. Sources whose out-degree exceeds ``hot_degree`` would make one bucket huge; their
 edges are stored apart, spread evenly, and joined with a broadcast of the hot ranks. The
 broadcast is bounded by construction: fewer than E / hot_degree vertices can exceed it.
 
@@ -85,13 +88,18 @@ def step_ranks(ranks: DataFrame, inbound: DataFrame, runs: dict[Any, GroupRun],
     the caller holds in memory anyway.
     """
     inb = inbound.select("g", F.col("dst").alias("v"), "inbound").hint("merge")
+    return _updated(ranks.join(inb, ["g", "v"], "left"), runs, dangling, damping)
+
+
+def _updated(ranks: DataFrame, runs: dict[Any, GroupRun], dangling: dict[Any, float], damping: float) -> DataFrame:
+    """``step_ranks`` for ranks that already hold ``inbound``."""
     weighted = ["weight"] if "weight" in ranks.columns else []
     pages = {k: 1 if weighted else runs[k].n_pages for k in dangling}
     rows = [(k, (1.0 - damping) / pages[k], mass / pages[k]) for k, mass in dangling.items()]
     constants = small_table(ranks.sparkSession, rows, f"g {ranks.schema['g'].dataType.simpleString()}, _base double, _spread double")
     received = F.coalesce(F.col("inbound"), F.lit(0.0))
     restart = F.col("weight") if weighted else F.lit(1.0)
-    return ranks.join(inb, ["g", "v"], "left").join(F.broadcast(constants), "g").select(
+    return ranks.join(F.broadcast(constants), "g").select(
         "g",
         "v",
         "out_degree",
@@ -102,6 +110,15 @@ def step_ranks(ranks: DataFrame, inbound: DataFrame, runs: dict[Any, GroupRun],
     )
 
 
+def _shares(ranks: DataFrame, together: list[Any]) -> DataFrame:
+    """What a source sends along each link: ``share_0`` for its own graph, or one share for each graph of ``together``."""
+    share = F.col("rank") / F.col("out_degree")
+    sources = ranks.where("out_degree > 0").withColumnRenamed("v", "src")
+    if not together:
+        return sources.select("g", "src", share.alias("share_0"))
+    return sources.groupBy("src").agg(*[F.sum(F.when(F.col("g") == k, share)).alias(f"share_{i}") for i, k in enumerate(together)])
+
+
 def _step_scalars(ranks: DataFrame) -> dict[Any, tuple[float, float]]:
     """Per graph of a written step: (L1 change, dangling mass for the next step)."""
     rows = ranks.groupBy("g").agg(
@@ -127,7 +144,7 @@ def iterate_ranks(
 
     ``start`` holds (g, v, out_degree, rank) for every vertex, and ``weight`` where the surfer
     restarts at chosen vertices; ``runs`` maps each graph to
-    its page count, the step it starts after and its cap. ``tol=0`` runs exactly to the cap.
+    its page count, the step it starts after and its cap. ``edges`` without ``g`` are those of every graph. ``tol=0`` runs exactly to the cap.
     ``on_step(ranks, steps, converged)`` is called after each step with the written rank table,
     the step number each advanced graph reached and whether it settled, for example to save
     state snapshots.
@@ -136,7 +153,8 @@ def iterate_ranks(
     nb = bucket_count(spark, buckets)
     runs = {k: r for k, r in runs.items() if r.n_pages > 0}
     columns = ["g", "v", "out_degree", "rank", *(["weight"] if "weight" in start.columns else [])]
-    ranks = ws.materialize_bucketed(start.select(*columns), "ranks_start", ["g", "v"], nb)
+    group = [c for c in edges.columns if c == "g"]
+    ranks = ws.materialize_bucketed(start.select(*columns), "ranks_start", [*group, "v"], nb)
     snapshots = [(0, ranks)] if keep_snapshots else []
     last_step = {k: r.start_step for k, r in runs.items()}
     converged = {k: False for k in runs}
@@ -156,16 +174,17 @@ def iterate_ranks(
     dangling.update({r["g"]: float(r["dmass"]) for r in summary if r["g"] in runs})
     # never below E / HOT_SOURCES_MAX, so the broadcasts of hot sources stay bounded
     threshold = max(HOT_DEGREE_FLOOR if hot_degree is None else hot_degree, n_edges // HOT_SOURCES_MAX)
-    e = edges.select("g", "src", "dst", "occ")
+    e = edges.select(*group, "src", "dst", "occ")
     hot_edges = None
     if any(int(r["top"]) > threshold for r in summary):
         # fewer than n_edges / threshold sources qualify, so this broadcast is bounded
-        hot_keys = ranks.where(F.col("out_degree") > threshold).select("g", F.col("v").alias("src"))
+        hot_keys = ranks.where(F.col("out_degree") > threshold).select(*group, F.col("v").alias("src"))
         hot_edges = ws.materialize(
-            e.join(F.broadcast(hot_keys), ["g", "src"], "left_semi").repartition(nb, "g", "src", "dst"), "edges_hot"
+            e.join(F.broadcast(hot_keys), [*group, "src"], "left_semi").repartition(nb, *group, "src", "dst"), "edges_hot"
         )
-        e = e.join(F.broadcast(hot_keys), ["g", "src"], "left_anti")
-    norm_edges = ws.materialize_bucketed(e, "edges", ["g", "src"], nb)
+        e = e.join(F.broadcast(hot_keys), [*group, "src"], "left_anti")
+    links = e.repartition(nb, *group, "src").groupBy(*group, "src").agg(F.collect_list(F.struct("dst", "occ")).alias("links"))
+    norm_edges = ws.materialize_bucketed(links, "edges", [*group, "src"], nb, shuffle=False)
 
     step = 0
     previous_name = None
@@ -175,14 +194,19 @@ def iterate_ranks(
         step += 1
         # graphs that are done leave the loop: their ranks stay in the table of their last step
         live = ranks.where(F.col("g").isin(active))
-        contribs = contributions(norm_edges.where(F.col("g").isin(active)), live.hint("merge"))
+        together = [] if group else active
+        shares = [f"share_{i}" for i in range(len(together) or 1)]
+        sent = norm_edges.join(_shares(live, together).hint("merge"), [*group, "src"]).select(*group, *shares, F.inline("links"))
         if hot_edges is not None:
-            hot_ranks = live.where(F.col("out_degree") > threshold)
-            contribs = contribs.unionByName(contributions(hot_edges, F.broadcast(hot_ranks)))
+            hot_shares = _shares(live.where(F.col("out_degree") > threshold), together)
+            sent = sent.unionByName(hot_edges.join(F.broadcast(hot_shares), [*group, "src"]).select(*sent.columns))
+        inbound = sent.groupBy(*group, F.col("dst").alias("v")).agg(*[F.sum(F.col(s) * F.col("occ")).alias(s) for s in shares])
+        own = F.coalesce(*[F.when(F.col("g") == k, F.col(s)) for k, s in zip(together, shares)]) if together else F.col("share_0")
+        received = live.join(inbound.hint("merge"), [*group, "v"], "left").withColumn("inbound", own)
         masses = {k: dangling[k] for k in active}
-        new = step_ranks(live, inbound_mass(contribs), runs, masses, damping).drop("inbound")
+        new = _updated(received, runs, masses, damping).drop("inbound")
         name = f"ranks_{step:04d}"
-        ranks = ws.materialize_bucketed(new, name, ["g", "v"], nb, shuffle=False)
+        ranks = ws.materialize_bucketed(new, name, [*group, "v"], nb, shuffle=False)
         scalars = _step_scalars(ranks)
         still = []
         for k in active:

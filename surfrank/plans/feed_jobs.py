@@ -179,10 +179,9 @@ def rank_on_arrival_steps(spark: SparkSession, data_dir: str) -> DataFrame:
             prior = cold.drop("g").join(warm.withColumnRenamed("rank", "prior"), "v", "left").withColumn("rank", F.coalesce("prior", "rank"))
             total = prior.agg(F.sum("rank")).first()[0]
             start = cold.unionByName(prior.select(F.lit("warm").alias("g"), "v", "out_degree", (F.col("rank") / total).alias("rank")))
-        both = F.explode(F.array(*[F.lit(g) for g in (["cold"] if warm is None else ["cold", "warm"])]))
         steps = Workspace(spark, "arrival_steps")
         runs = {g: GroupRun(n_pages=n_pages) for g in (["cold"] if warm is None else ["cold", "warm"])}
-        outcome = iterate_ranks(steps, edges.select(both.alias("g"), "src", "dst", "occ"), start, runs)
+        outcome = iterate_ranks(steps, edges, start, runs)
         kept = "cold" if warm is None else "warm"
         if week is not None:
             rows.append((week, outcome.last_step[kept], outcome.last_step["cold"], _distance(outcome)))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from surfrank.operators.order import assign_positions, rank_order
+from surfrank.operators.rank import GroupRun, iterate_ranks
 from surfrank.plans import dump_ranking as q
 from surfrank.plans.ranking_job import rank_dump
 from surfrank.session import Workspace
@@ -187,3 +189,21 @@ def test_top_ranked_pages_matches_model(spark, data_root):
         assert pos[title] == p
         assert rank == pytest.approx(want[title], rel=1e-9)
         assert indeg == model.in_degree[title]
+
+
+def test_links_without_a_graph_are_ranked_from_every_start(spark):
+    links = [(0, 1, 2), (0, 2, 1), (1, 0, 1), (2, 0, 1), (2, 3, 4), (4, 4, 1), (4, 0, 2)]  # 3 is dangling
+    degree = {v: sum(n for src, _, n in links if src == v) for v in range(5)}
+    starts = {"even": [0.2] * 5, "near": [0.3, 0.2, 0.15, 0.2, 0.15]}
+    edges = spark.createDataFrame(links, "src long, dst long, occ long")
+    start = spark.createDataFrame([(g, v, degree[v], r) for g, ranks in starts.items() for v, r in enumerate(ranks)], "g string, v long, out_degree long, rank double")
+    for hot in (None, 2):
+        found = iterate_ranks(Workspace(spark, "together"), edges, start, {g: GroupRun(5) for g in starts}, hot_degree=hot)
+        for g, ranks in starts.items():
+            steps, moved = 0, 1.0
+            while moved >= 0.001:
+                spread = 0.15 / 5 + 0.85 * ranks[3] / 5
+                new = [spread + 0.85 * sum(ranks[a] / degree[a] * n for a, b, n in links if b == v) for v in range(5)]
+                steps, moved, ranks = steps + 1, sum(abs(a - b) for a, b in zip(new, ranks)), new
+            assert found.last_step[g] == steps
+            assert {r["v"]: r["rank"] for r in found.ranks.where(F.col("g") == g).collect()} == pytest.approx(dict(enumerate(ranks)), abs=1e-12)

@@ -2,7 +2,9 @@
 
 A text is cut from left to right into the longest phrases that occur in a sample of a language.
 In its own language it falls into few long phrases, in others into many short ones. A suffix
-automaton of the sample finds each phrase in one step per character.
+automaton of the sample finds each phrase in one step per character. The language that the
+first characters point to is parsed first; another one is given up where it has become so much
+worse that the rest of the text can't change the result.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
+ASCII_LETTERS = bytes(b if chr(b).isalpha() else 32 for b in range(128)).lower() + bytes(128)
+FIRST_CHARS = 60
+HOPELESS = 64.0  # bits behind the best; a likelihood of 2 ** -64 of the best one's is lost in a double
 
 
 class Sample(NamedTuple):
@@ -30,7 +35,11 @@ class Sample(NamedTuple):
 
 def letters_only(text: str | None) -> str:
     """Lower-cased words with one blank between and around them; empty without any letter."""
-    words = WORD.findall((text or "").lower())
+    text = text or ""
+    if text.isascii():
+        words = text.encode().translate(ASCII_LETTERS).decode().split()
+    else:
+        words = WORD.findall(text.lower())
     return f" {' '.join(words)} " if words else ""
 
 
@@ -67,18 +76,24 @@ def suffix_automaton(text: str) -> dict:
     return steps[0]
 
 
-def count_phrases(text: str, root: dict) -> int:
-    """Phrases that ``text`` falls into; a character that the sample lacks is a phrase of its own."""
+def count_phrases(text: str, root: dict, most: float = math.inf) -> int:
+    """Phrases that ``text`` falls into; a character that the sample lacks is a phrase of its own.
+
+    Beyond ``most`` phrases, counting stops.
+    """
     phrases, state = 0, root
     for char in text:
-        following = state.get(char)
-        if following is None:
+        if char in state:
+            state = state[char]
+            continue
+        phrases += 1
+        if char in root:
+            state = root[char]
+        else:
             phrases += 1
-            following = root.get(char)
-            if following is None:
-                phrases += 1
-                following = root
-        state = following
+            state = root
+        if phrases > most:
+            break
     return phrases + 1
 
 
@@ -93,9 +108,14 @@ def identify(text: str | None, models: list[tuple[str, float, dict]]) -> tuple[s
     letters = letters_only(text)
     if not letters or not models:
         return UNKNOWN, 0.0
-    bits = {lang: size * count_phrases(letters, root) for lang, size, root in models}
+    start = letters[:FIRST_CHARS]
+    bits: dict[str, float] = {}
+    least = math.inf
+    for lang, size, root in sorted(models, key=lambda model: model[1] * count_phrases(start, model[2])):
+        bits[lang] = size * count_phrases(letters, root, (least + HOPELESS) / size)
+        least = min(least, bits[lang])
     best = min(bits, key=lambda lang: (bits[lang], lang))
-    return best, 1 / sum(2.0 ** max(bits[best] - b, -1000) for b in bits.values())
+    return best, 1 / sum(2.0 ** max(bits[best] - bits[lang], -1000) for lang, _, _ in models)
 
 
 def fit_languages(documents: DataFrame, sample: Sample = Sample(), text: str = "text", lang: str = "lang") -> dict[str, str]:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surfrank.llm import jobs
-from surfrank.llm.language_id import count_phrases, fit_languages, suffix_automaton, with_language
+from surfrank.llm.language_id import count_phrases, fit_languages, identify, letters_only, suffix_automaton, with_language
 from surfrank.llm.lexical_search import search, share_sums
 from surfrank.llm.source_divergence import share_of, source_divergence
 from surfrank.llm.terms import DIGITS, LETTERS, PIECE, term_lists, term_table
@@ -122,6 +122,27 @@ def test_phrases_are_the_longest_found_in_the_sample():
         assert count_phrases(text, root) == phrases
 
 
+def test_a_hopeless_language_is_not_parsed_to_the_end():
+    class Counted(str):
+        read = 0
+
+        def __iter__(self):
+            for char in str(self):
+                Counted.read += 1
+                yield char
+
+    root = suffix_automaton(" the cat sat on the mat ")
+    assert count_phrases(Counted("zx" * 5000), root, most=10) > 10
+    assert Counted.read < 20
+
+    samples = {"a": " the cat sat on the mat and the dog ", "b": " der hund und die katze auf der matte "}
+    models = [(lang, math.log2(len(text) + 1), suffix_automaton(text)) for lang, text in samples.items()]
+    for text in ("the cat", "der hund sat", "Die Katze and the dog " * 50, "the mat " * 300 + "auf der matte " * 400, "é", "A-b_C\x1f9d"):
+        full = {lang: size * count_phrases(letters_only(text), root) for lang, size, root in models}
+        best = min(full, key=lambda lang: (full[lang], lang))
+        assert identify(text, models) == (best, 1 / sum(2.0 ** max(full[best] - b, -1000) for b in full.values()))
+
+
 def test_languages_of_short_mixed_and_odd_texts(spark):
     texts = {
         "en": "the house and the garden were quiet when they came home with the others from that place",

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surfrank.llm.hash_filter import membership
+from surfrank.llm.hash_filter import maybe_in, membership
 
 # 1: the word counts; 0: it is ignored. The first mask finds passages with every fifth word
 # replaced, the second one those with every third, the last one those with every fourth.
@@ -89,17 +89,19 @@ def _seeds(
     texts: DataFrame,
     reach: int,
     lengths: Iterable[int] = (),
-    together: Callable[[Column], Column] = lambda pair: F.lit(True),
-    wanted: Callable[[Column], Column] | None = None,
+    together: Column | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
-    """One row for each seed of ``texts`` (id, words), or for those that may be ``wanted``.
+    """One row for each seed of ``texts`` (id, words), or for those that the filter ``wanted`` lets through.
 
     Besides the masks' seeds, these are hashes of all windows of the given ``lengths``. Every mask
-    counts its first two words, so windows are hashed only where these may stand ``together``.
+    counts its first two words, so windows are hashed only where the filter ``together`` has these as a pair.
     """
     words, blocks = F.col("words"), _blocks(texts, reach)
     own = lambda i: (i >= F.col("first")) & (i < F.col("first") + BLOCK)
-    blocks = blocks.withColumn("starts", F.array_compact(F.transform(_pairs(words), lambda pair, i: F.when(together(pair) & own(i), i))))
+    met = lambda pair: F.lit(True) if together is None else maybe_in(F.col("together"), pair, probes=1)
+    blocks = blocks if together is None else blocks.withColumn("together", together)
+    blocks = blocks.withColumn("starts", F.array_compact(F.transform(_pairs(words), lambda pair, i: F.when(met(pair) & own(i), i))))
     seeds = [(len(mask), lambda i, mask=mask: _seed(words, i, mask)) for mask in MASKS]
     seeds += [(n, lambda i, n=n: _whole(F.slice(words, i + 1, F.lit(n)))) for n in lengths if n > 1]
     found = [_windows(F.col("starts"), F.size(words) - n, seed) for n, seed in seeds]
@@ -107,7 +109,10 @@ def _seeds(
         every = F.array_compact(F.transform(words, lambda _, i: F.when(own(i), i)))
         found.append(_windows(every, F.size(words) - 1, lambda i: _whole(F.slice(words, i + 1, F.lit(1)))))
     found = F.concat(*found)
-    hits = blocks.select("id", "offset", "words", F.explode(F.filter(found, lambda w: wanted(w["seed"])) if wanted else found).alias("hit"))
+    if wanted is not None:
+        blocks = blocks.withColumn("wanted", wanted)
+        found = F.filter(found, lambda w: maybe_in(F.col("wanted"), w["seed"]))
+    hits = blocks.select("id", "offset", "words", F.explode(found).alias("hit"))
     return hits.select("id", "hit.seed", (F.col("offset") + F.col("hit.start")).alias("start"), _around(words, F.col("hit.start"), reach).alias("around"))
 
 

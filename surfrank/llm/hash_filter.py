@@ -1,14 +1,14 @@
 """A fixed-size membership filter over 64-bit hashes, used inside column expressions.
 
-The filter is a Bloom filter of 2^20 bits with two probes, or with one where speed matters more. It is built by one aggregation,
-reaches the driver as at most 16,384 numbers whatever the input holds, and travels in the
-plan as a constant. It only saves work: rows it lets through are always joined exactly, so
-an overfull filter costs time and never a row.
+The filter is a Bloom filter of 2^20 bits with two probes, or with one where speed matters more. One
+aggregation builds it, as at most 16,384 numbers whatever the input holds. A query computes it as a
+subquery: as a constant, it would stand with all its numbers in every text that Spark's driver keeps
+of a plan. It only saves work: rows it lets through are always joined exactly, so an overfull filter
+costs time and never a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -29,18 +29,19 @@ def _probes(h: Column, probes: int) -> list[tuple[Column, Column]]:
     ]
 
 
-def membership(hashes: DataFrame, column: str, probes: int = 2) -> Callable[[Column], Column]:
-    """Returns a predicate that is true for every hash in ``hashes[column]`` and few others."""
+def membership(hashes: DataFrame, column: str, probes: int = 2) -> Column:
+    """The filter over ``hashes[column]`` as a value for a column of its own, which ``maybe_in`` then reads.
+
+    Spark allows no subquery inside a lambda, but a lambda may read such a column.
+    """
     probe = F.explode(F.array(*[F.struct(w.alias("w"), b.alias("b")) for w, b in _probes(F.col(column), probes)]))
-    bits = (
-        hashes.select(probe.alias("p"))
-        .groupBy("p.w")
-        .agg(F.bit_or(F.expr("shiftleft(1L, p.b)")).alias("bits"))
-    )
-    words = dict(bits.collect())
-    table = F.split(F.lit(",".join(str(words.get(i, 0)) for i in range(WORDS))), ",").cast("array<bigint>")
-
-    def maybe_in(h: Column) -> Column:
-        return reduce(and_, [F.getbit(F.element_at(table, w + 1), b) == 1 for w, b in _probes(h, probes)])
-
-    return maybe_in
+    found = hashes.filter(F.col(column).isNotNull()).select(probe.alias("p")).select("p.w", "p.b")
+    # One row for each word, so that a word's place in the sorted list is its index.
+    every = hashes.sparkSession.range(0, WORDS, 1, 1).select(F.col("id").cast("int").alias("w"), F.lit(None).cast("int").alias("b"))
+    words = found.unionByName(every).groupBy("w").agg(F.coalesce(F.bit_or(F.expr("shiftleft(1L, b)")), F.lit(0).cast("long")).alias("bits"))
+    return words.agg(F.sort_array(F.collect_list(F.struct("w", "bits")))["bits"].alias("table")).scalar()
+
+
+def maybe_in(table: Column, h: Column, probes: int = 2) -> Column:
+    """True for every hash that the filter was built from, with as many ``probes``, and for few others."""
+    return reduce(and_, [F.getbit(F.element_at(table, w + 1), b) == 1 for w, b in _probes(h, probes)])

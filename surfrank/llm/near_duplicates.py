@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surfrank.llm.components import connected_components
-from surfrank.llm.hash_filter import membership
+from surfrank.llm.hash_filter import maybe_in, membership
 from surfrank.session import Workspace
 
 BANDS, ROWS = 32, 6
@@ -165,20 +165,20 @@ def near_duplicate_groups(
     chosen = signed.select("id", "set_id", "keys").join(owners, ["set_id", "id"]).dropDuplicates(["set_id"])
     keyed = chosen.select("id", F.explode("keys").alias("key"))
     shared = work.materialize(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "shared_keys")
-    maybe_shared = membership(shared, "key")
-    held = chosen.select("id", F.filter("keys", maybe_shared).alias("keys"))
+    held = chosen.select("id", "keys", membership(shared, "key").alias("filter"))
+    held = held.select("id", F.filter("keys", lambda key: maybe_in(F.col("filter"), key)).alias("keys"))
     held = held.select("id", "keys", F.explode("keys").alias("key")).join(shared, "key")
     held = work.materialize(held, "shared_members")
 
     # Shingle sets and signatures of all candidates, read from their texts once.
     candidates = work.materialize(held.select("id").distinct().withColumn("h", F.xxhash64("id")), "candidates")
-    maybe_candidate = membership(candidates, "h")
 
     def full(texts: pd.Series) -> pd.DataFrame:
         sets = [shingles(text_, similarity.words) for text_ in texts]
         return pd.DataFrame({"hashes": [s.view(np.int64) for s in sets], "bits": [signature(s) for s in sets]})
 
-    texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter(maybe_candidate(F.xxhash64("id")))
+    texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), membership(candidates, "h").alias("filter"))
+    texts = texts.filter(maybe_in(F.col("filter"), F.xxhash64("id")))
     sets = texts.select("id", F.pandas_udf(full, "hashes array<long>, bits array<long>")("text").alias("s")).select("id", "s.*")
     sets = work.materialize(sets.join(candidates.select("id"), "id", "left_semi"), "sets")
 

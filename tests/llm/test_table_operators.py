@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from surfrank.llm import url_filter, warc_archive
 from surfrank.llm.decontamination import drop_contaminated, find_overlaps
+from surfrank.llm.hash_filter import maybe_in, membership
 from surfrank.llm.preference_format import format_preferences
 from surfrank.llm.sharding import rendezvous_shard, with_slots
 from surfrank.llm.source_mixing import mix_sources, mixing_plan, sized, with_copies
@@ -175,3 +176,12 @@ def test_preferences_share_one_prompt(spark):
     assert [tuple(p) for p in first["chosen"]] == [("<|im_start|>assistant\n", False), ("Yes< |im_end|><|im_end|>", True), ("\n", False)]
     assert [p["text"] for p in first["rejected"] if p["train"]] == ["<|im_end|>"]
     assert first["usable"] and not second["usable"] and second["chosen"] == [] and second["n_prompt_turns"] == 2
+
+
+def test_filter_keeps_all_its_hashes_and_plans_short(spark):
+    hashes = spark.range(30_000).select(F.xxhash64("id").alias("h")).unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS h"))
+    rows = spark.range(60_000).select("id", F.array(F.xxhash64("id")).alias("keys"), membership(hashes, "h").alias("filter"))
+    found = rows.select("id", F.filter("keys", lambda h: maybe_in(F.col("filter"), h)).alias("keys")).filter("size(keys) > 0")
+    assert found.filter("id < 30000").count() == 30_000
+    assert found.count() < 31_000
+    assert len(found._jdf.queryExecution().toString()) < 20_000

@@ -1,13 +1,15 @@
 """Lexical search, source audit and language names, against plain Python. All texts are made up."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from surfrank.llm import jobs
+from surfrank.llm import jobs, language_id
 from surfrank.llm.language_id import count_phrases, fit_languages, identify, letters_only, suffix_automaton, with_language
 from surfrank.llm.lexical_search import search, share_sums
 from surfrank.llm.source_divergence import share_of, source_divergence
@@ -143,6 +145,36 @@ def test_a_hopeless_language_is_not_parsed_to_the_end():
         assert identify(text, models) == (best, 1 / sum(2.0 ** max(full[best] - b, -1000) for b in full.values()))
 
 
+def test_texts_parsed_together_fall_into_the_same_phrases(monkeypatch):
+    monkeypatch.setattr(language_id, "PIECE", 7)
+    chance = random.Random(5)
+    samples = ["abca bcab cabc", "".join(chance.choices("abcdé ", k=400)), "the cat sat on the mat " * 9, "b"]
+    texts = ["abc" * 50, "b", "x", "xx" * 9, "the mat " * 40 + "é😀" + "the cat sat " * 30]
+    texts += ["".join(chance.choices("abcdéxж ", k=chance.randrange(1, 90))) for _ in range(200)]
+    points = np.array([ord(char) for text in texts for char in text], np.uint32)
+    lengths = np.array([len(text) for text in texts])
+    for sample in samples:
+        root = suffix_automaton(sample)
+        found = language_id.count_phrases_together(points, lengths, language_id.automaton_table(sample))
+        assert found.tolist() == [count_phrases(text, root) for text in texts]
+
+
+def test_languages_with_and_without_a_table_are_compared_alike(monkeypatch):
+    samples = {"a": " the cat sat on the mat and the dog ", "b": " der hund und die katze auf der matte ", "c": " le chat et le chien "}
+    texts = ["The cat", None, "der Hund sat", "12", "le chien " * 40 + "the dog", "", "ж", "Die Katze et le chat"]
+    tables = language_id._automata(tuple(samples.items()))
+    assert all(isinstance(automaton, language_id.Table) for _, _, automaton in tables)
+    plain = [(lang, math.log2(len(text) + 1), suffix_automaton(text)) for lang, text in samples.items()]
+    expected = [identify(text, plain) for text in texts]
+    assert [lang for lang, _ in expected[:5]] == ["a", "und", "b", "und", "c"]
+    monkeypatch.setattr(language_id, "CHARS_TOGETHER", 20)
+    for models in (plain, tables, [plain[0], *tables[1:]], [*tables[:2], plain[2]]):
+        assert language_id.identify_all(texts, models) == expected
+    many_characters = "".join(map(chr, range(0x4E00, 0x9000)))
+    assert language_id.automaton_table(many_characters) is None
+    assert isinstance(language_id._automata((("zh", many_characters),))[0][2], dict)
+
+
 def test_languages_of_short_mixed_and_odd_texts(spark):
     texts = {
         "en": "the house and the garden were quiet when they came home with the others from that place",
